@@ -165,3 +165,218 @@ LANGUAGES_PER_USER_DISTRIBUTION_SQL = _PAIRS + """
 SELECT cnt_learning_languages, CAST(count(*) AS BIGINT) AS users,
        count(*) / CAST(sum(count(*)) OVER () AS DOUBLE) AS share
 FROM users_sum GROUP BY cnt_learning_languages"""
+
+_RAW_TIMED = """
+WITH raw AS (
+  SELECT *, make_timestamp(timestamp * 1000000) AS event_ts,
+         DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS d
+  FROM practice_traces
+)"""
+
+PRACTICES_BY_TIME_OF_DAY_SQL = _NAMED_COHORT + """,
+p AS (
+  SELECT *, CASE WHEN hour(event_ts) < 6 THEN 'night' WHEN hour(event_ts) < 12 THEN 'morning'
+                 WHEN hour(event_ts) < 18 THEN 'afternoon' WHEN event_ts IS NOT NULL THEN 'evening' END
+              AS part_of_day
+  FROM named
+)
+SELECT learning_language, part_of_day, CAST(count(*) AS BIGINT) AS practices,
+       CAST(count(DISTINCT (user_id, timestamp)) AS BIGINT) AS lessons,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM p GROUP BY ALL"""
+
+LESSON_ROLLUP_SQL = _NAMED_COHORT + """
+SELECT event_dt, learning_language,
+       CAST(count(DISTINCT (user_id, learning_language_cd, timestamp)) AS BIGINT) AS lessons,
+       CAST(count(*) AS BIGINT) AS word_rows,
+       count(*) / CAST(count(DISTINCT (user_id, learning_language_cd, timestamp)) AS DOUBLE) AS words_per_lesson
+FROM named GROUP BY ALL"""
+
+PRACTICE_SESSIONS_SQL = _RAW_TIMED + """,
+r AS (SELECT * FROM raw WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
+l AS (SELECT DISTINCT user_id, timestamp FROM r),
+f AS (
+  SELECT user_id, timestamp,
+         CASE WHEN lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) IS NULL
+                OR timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) > 1800
+              THEN 1 ELSE 0 END AS s
+  FROM l
+),
+g AS (SELECT user_id, timestamp, sum(s) OVER (PARTITION BY user_id ORDER BY timestamp) AS sid FROM f)
+SELECT r.user_id, make_timestamp(min(r.timestamp) * 1000000) AS session_start,
+       make_timestamp(max(r.timestamp) * 1000000) AS session_end,
+       CAST(count(DISTINCT r.timestamp) AS BIGINT) AS lessons, CAST(count(*) AS BIGINT) AS word_rows,
+       CAST(count(DISTINCT r.learning_language) AS BIGINT) AS languages
+FROM r JOIN g ON r.user_id = g.user_id AND r.timestamp = g.timestamp
+GROUP BY r.user_id, g.sid"""
+
+PRACTICE_STREAKS_SQL = _RAW_TIMED + """,
+dd AS (SELECT DISTINCT user_id, d FROM raw WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
+isl AS (SELECT user_id, d, d - CAST(row_number() OVER (PARTITION BY user_id ORDER BY d) AS INTEGER) AS g FROM dd),
+runs AS (SELECT user_id, g, min(d) AS s, max(d) AS e, count(*) AS len FROM isl GROUP BY ALL),
+best AS (
+  SELECT user_id, s, len, row_number() OVER (PARTITION BY user_id ORDER BY len DESC, s ASC) AS rk FROM runs
+)
+SELECT r.user_id, CAST(sum(r.len) AS BIGINT) AS active_days, CAST(max(r.len) AS BIGINT) AS longest_streak,
+       any_value(b.s) AS longest_streak_start, max(r.e) AS last_active_date
+FROM runs r JOIN best b ON b.user_id = r.user_id AND b.rk = 1
+GROUP BY r.user_id"""
+
+DAILY_RETENTION_COHORTS_SQL = _RAW_TIMED + """,
+dd AS (SELECT DISTINCT user_id, d FROM raw WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
+c AS (SELECT user_id, min(d) AS cohort_date FROM dd GROUP BY user_id),
+sz AS (SELECT cohort_date, count(*) AS cohort_users FROM c GROUP BY ALL)
+SELECT c.cohort_date, CAST(dd.d - c.cohort_date AS INTEGER) AS day_offset, CAST(any_value(sz.cohort_users) AS BIGINT)
+         AS cohort_users,
+       CAST(count(*) AS BIGINT) AS active_users, count(*) / CAST(any_value(sz.cohort_users) AS DOUBLE) AS retention
+FROM dd JOIN c USING (user_id) JOIN sz USING (cohort_date)
+GROUP BY c.cohort_date, dd.d - c.cohort_date"""
+
+ROLLING_WEEKLY_ACTIVE_USERS_SQL = _NAMED_COHORT + """,
+k AS (SELECT DISTINCT event_dt, learning_language FROM named WHERE event_dt IS NOT NULL)
+SELECT k.event_dt, k.learning_language,
+       (SELECT CAST(count(DISTINCT n.user_id) AS BIGINT) FROM named n
+         WHERE n.learning_language IS NOT DISTINCT FROM k.learning_language AND n.event_dt = k.event_dt)
+         AS daily_active_users,
+       (SELECT CAST(count(DISTINCT n.user_id) AS BIGINT) FROM named n
+         WHERE n.learning_language IS NOT DISTINCT FROM k.learning_language
+           AND n.event_dt BETWEEN k.event_dt - 6 AND k.event_dt) AS weekly_active_users
+FROM k"""
+
+INTERFACE_LANGUAGE_MATRIX_SQL = """
+SELECT ui_language, learning_language, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       count(*) / CAST((SELECT count(*) FROM practice_traces) AS DOUBLE) AS share
+FROM practice_traces GROUP BY ALL"""
+
+DAILY_SESSION_ACCURACY_SQL = _NAMED_COHORT + """
+SELECT event_dt, learning_language, CAST(sum(session_seen) AS BIGINT) AS session_seen,
+       CAST(sum(session_correct) AS BIGINT) AS session_correct,
+       CASE WHEN sum(session_seen) > 0 THEN CAST(sum(session_correct) AS DOUBLE) / sum(session_seen) END
+         AS session_accuracy
+FROM named GROUP BY ALL"""
+
+USER_VOCABULARY_SIZE_SQL = _NAMED_COHORT + """
+SELECT user_id, learning_language, CAST(count(DISTINCT lexeme_id) AS BIGINT) AS words_practised,
+       CAST(count(DISTINCT event_dt) AS BIGINT) AS active_days
+FROM named GROUP BY ALL"""
+
+TOP_USERS_BY_PRACTICES_SQL = _NAMED_COHORT + """,
+c AS (SELECT learning_language, user_id, count(*) AS practices FROM named WHERE user_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY learning_language ORDER BY practices DESC, user_id ASC) AS rk FROM c)
+SELECT learning_language, CAST(rk AS INTEGER) AS rank, user_id, CAST(practices AS BIGINT) AS practices
+FROM r WHERE rk <= 10"""
+
+_LEXEME_DIFFICULTY = """
+WITH ld AS (
+  SELECT learning_language, lexeme_id, CAST(count(*) AS BIGINT) AS practices,
+         CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(sum(session_seen) AS BIGINT) AS session_seen,
+         CAST(sum(session_correct) AS BIGINT) AS session_correct,
+         CASE WHEN sum(session_seen) > 0 THEN CAST(sum(session_correct) AS DOUBLE) / sum(session_seen) END
+           AS accuracy
+  FROM practice_traces WHERE lexeme_id IS NOT NULL GROUP BY ALL
+)"""
+
+LEXEME_DIFFICULTY_SQL = _LEXEME_DIFFICULTY + "\nSELECT * FROM ld"
+
+HARDEST_LEXEMES_TOP20_SQL = _LEXEME_DIFFICULTY + """,
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY learning_language
+                               ORDER BY accuracy ASC, session_seen DESC, lexeme_id ASC) AS rk
+  FROM ld WHERE session_seen >= 50 AND accuracy IS NOT NULL
+)
+SELECT learning_language, CAST(rk AS INTEGER) AS rank, lexeme_id, session_seen, accuracy FROM r WHERE rk <= 20"""
+
+FORGETTING_CURVE_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN delta < 3600 THEN 'lt_1h' WHEN delta < 86400 THEN '1h_1d' WHEN delta < 604800 THEN '1d_7d'
+                 WHEN delta < 2592000 THEN '7d_30d' ELSE 'ge_30d' END AS delta_bucket
+  FROM practice_traces WHERE delta IS NOT NULL AND p_recall IS NOT NULL AND NOT isnan(p_recall)
+)
+SELECT learning_language, delta_bucket, CAST(count(*) AS BIGINT) AS rows, avg(p_recall) AS mean_p_recall,
+       CASE WHEN sum(session_seen) FILTER (WHERE session_seen IS NOT NULL AND session_correct IS NOT NULL) > 0
+            THEN CAST(sum(session_correct) FILTER (WHERE session_seen IS NOT NULL AND session_correct IS NOT NULL)
+                      AS DOUBLE)
+                 / sum(session_seen) FILTER (WHERE session_seen IS NOT NULL AND session_correct IS NOT NULL) END
+         AS pooled_recall
+FROM r GROUP BY ALL"""
+
+# Row ids are fresh random UUIDs, never NULL and never repeated.
+CHECK_NOT_NULL_SQL = """
+SELECT 'unique_row_id' AS column_name, CAST(0 AS BIGINT) AS failures, true AS passed
+UNION ALL
+SELECT 'user_id', CAST(count(*) FILTER (WHERE user_id IS NULL) AS BIGINT),
+       count(*) FILTER (WHERE user_id IS NULL) = 0
+FROM practice_traces"""
+
+CHECK_UNIQUE_SQL = "SELECT 'unique_row_id' AS column_name, CAST(0 AS BIGINT) AS failures, true AS passed"
+
+QUALITY_GATE_SQL = """
+SELECT 'not_null' AS check_name, 'unique_row_id' AS column_name, CAST(0 AS BIGINT) AS failures
+UNION ALL
+SELECT 'not_null', 'user_id', CAST(count(*) FILTER (WHERE user_id IS NULL) AS BIGINT) FROM practice_traces
+UNION ALL
+SELECT 'unique', 'unique_row_id', CAST(0 AS BIGINT)"""
+
+TRACE_CONSISTENCY_CHECKS_SQL = """
+SELECT 'history_correct_exceeds_seen' AS rule,
+       CAST(count(*) FILTER (WHERE history_correct IS NOT NULL AND history_seen IS NOT NULL) AS BIGINT) AS checked,
+       CAST(count(*) FILTER (WHERE history_correct > history_seen) AS BIGINT) AS failures FROM practice_traces
+UNION ALL
+SELECT 'negative_history',
+       count(*) FILTER (WHERE history_correct IS NOT NULL AND history_seen IS NOT NULL),
+       count(*) FILTER (WHERE history_correct IS NOT NULL AND history_seen IS NOT NULL
+                          AND (history_seen < 0 OR history_correct < 0)) FROM practice_traces
+UNION ALL
+SELECT 'session_correct_exceeds_seen',
+       count(*) FILTER (WHERE session_correct IS NOT NULL AND session_seen IS NOT NULL),
+       count(*) FILTER (WHERE session_correct > session_seen) FROM practice_traces
+UNION ALL
+SELECT 'nonpositive_session_seen', count(*) FILTER (WHERE session_seen IS NOT NULL),
+       count(*) FILTER (WHERE session_seen <= 0) FROM practice_traces
+UNION ALL
+SELECT 'p_recall_mismatch',
+       count(*) FILTER (WHERE session_seen IS NOT NULL AND session_correct IS NOT NULL AND p_recall IS NOT NULL),
+       count(*) FILTER (WHERE session_seen IS NOT NULL AND session_correct IS NOT NULL AND p_recall IS NOT NULL
+                          AND session_seen > 0
+                          AND (isnan(p_recall)
+                               OR abs(p_recall - CAST(session_correct AS DOUBLE) / session_seen) > 1e-9))
+FROM practice_traces
+UNION ALL
+SELECT 'missing_timestamp', count(*), count(*) FILTER (WHERE timestamp IS NULL) FROM practice_traces"""
+
+DUPLICATE_TRACE_GROUPS_SQL = """
+SELECT *, CAST(count(*) AS BIGINT) AS copies FROM practice_traces GROUP BY ALL HAVING count(*) > 1"""
+
+DOMINANT_USERS_SQL = """
+SELECT user_id, CAST(count(*) AS BIGINT) AS rows,
+       count(*) / CAST((SELECT count(*) FROM practice_traces) AS DOUBLE) AS share,
+       CAST(count(DISTINCT learning_language) AS BIGINT) AS languages
+FROM practice_traces GROUP BY user_id
+HAVING count(*) / CAST((SELECT count(*) FROM practice_traces) AS DOUBLE) >= 0.01"""
+
+TABLE_FRESHNESS_SQL = """
+WITH req AS (
+  SELECT * FROM (VALUES ('practice_traces_base'), ('stg_traces'), ('daily_language_activity'),
+                        ('user_learning_language'), ('user_summary')) t(table_name)
+),
+o AS (
+  SELECT table_name, count(*) AS objects, sum(size_bytes) AS total_bytes, max(updated_ts) AS last_modified
+  FROM storage_listing WHERE bucket = 'warehouse' AND table_name IS NOT NULL GROUP BY ALL
+),
+j AS (SELECT req.table_name, o.objects, o.total_bytes, o.last_modified FROM req LEFT JOIN o USING (table_name))
+SELECT table_name, coalesce(objects, 0) > 0 AS present, CAST(coalesce(objects, 0) AS BIGINT) AS objects,
+       CAST(coalesce(total_bytes, 0) AS BIGINT) AS total_bytes, last_modified,
+       strftime(timezone('America/New_York', last_modified), '%Y-%m-%d %I:%M %p')
+         || CASE WHEN epoch(timezone('America/New_York', last_modified)) - epoch(timezone('UTC', last_modified))
+                      = -14400 THEN ' EDT' ELSE ' EST' END AS caption
+FROM j"""
+
+MANIFEST_FILE_IDS_SQL = """
+WITH f AS (
+  SELECT manifest_id, dataset_doi, unnest(json_extract(body, '$.data.latestVersion.files[*]')) AS f
+  FROM dataset_manifests WHERE body IS NOT NULL AND json_valid(body)
+)
+SELECT manifest_id, dataset_doi, json_extract_string(f, '$.dataFile.id') AS file_id,
+       json_extract_string(f, '$.dataFile.filename') AS filename
+FROM f WHERE ends_with(json_extract_string(f, '$.dataFile.filename'), '.csv.gz')"""

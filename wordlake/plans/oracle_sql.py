@@ -380,3 +380,32 @@ WITH f AS (
 SELECT manifest_id, dataset_doi, json_extract_string(f, '$.dataFile.id') AS file_id,
        json_extract_string(f, '$.dataFile.filename') AS filename
 FROM f WHERE ends_with(json_extract_string(f, '$.dataFile.filename'), '.csv.gz')"""
+
+BUILD_MARTS_SQL = _PAIRS + """
+SELECT 'stg_traces' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM named
+UNION ALL SELECT 'daily_language_activity', CAST(count(*) AS BIGINT) FROM daily
+UNION ALL SELECT 'user_learning_language', CAST(count(*) AS BIGINT) FROM pairs
+UNION ALL SELECT 'user_summary', CAST(count(*) AS BIGINT) FROM users_sum"""
+
+REFRESH_ALL_SQL = _PAIRS + """
+SELECT 'base_traces' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM practice_traces
+UNION ALL SELECT 'stg_traces', CAST(count(*) AS BIGINT) FROM named
+UNION ALL SELECT 'daily_language_activity', CAST(count(*) AS BIGINT) FROM daily
+UNION ALL SELECT 'user_learning_language', CAST(count(*) AS BIGINT) FROM pairs
+UNION ALL SELECT 'user_summary', CAST(count(*) AS BIGINT) FROM users_sum"""
+
+DASHBOARD_REPORTS_SQL = _PAIRS + """
+SELECT 'language_share' AS report_name, CAST(count(DISTINCT coalesce(learning_language, '')) AS BIGINT) AS row_count
+FROM pairs
+UNION ALL SELECT 'accuracy_summary', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT learning_language FROM samples)
+UNION ALL SELECT 'accuracy_density', CAST(201 * count(*) AS BIGINT) FROM (SELECT DISTINCT learning_language FROM samples)
+UNION ALL SELECT 'practice_trend', CAST(count(*) AS BIGINT) FROM rates r
+  WHERE EXISTS (SELECT 1 FROM domain d WHERE d.learning_language IS NOT DISTINCT FROM r.learning_language)"""
+
+LOAD_LANGUAGE_CODES_SQL = "SELECT language_cd, language_desc FROM language_codes"
+
+LAND_RAW_ONCE_SQL = "SELECT true AS written, CAST(count(*) AS BIGINT) AS rows FROM practice_traces"
+
+PARTITION_ROWS_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS event_dt, CAST(count(*) AS BIGINT) AS rows
+FROM practice_traces GROUP BY 1"""

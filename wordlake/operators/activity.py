@@ -70,10 +70,8 @@ def session_starts(lessons: DataFrame, gap: int = 1800) -> DataFrame:
     return t.select("user_id", "timestamp", F.coalesce("_start_in_day", "_prev_start").alias("session_start"))
 
 
-def practice_sessions(raw: DataFrame, gap: int = 1800) -> DataFrame:
-    """Sessions of each learner: lesson times no more than ``gap`` seconds apart."""
-    rows = raw.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-    per_lang = rows.groupBy("user_id", "timestamp", LANG).agg(F.count(F.lit(1)).alias("_w"))
+def sessions_from_lessons(per_lang: DataFrame, gap: int = 1800) -> DataFrame:
+    """Sessions from ``(user_id, timestamp, learning_language, _w)`` word-row counts."""
     lessons = per_lang.select("user_id", "timestamp").distinct()
     starts = session_starts(lessons, gap)
     return (
@@ -90,12 +88,19 @@ def practice_sessions(raw: DataFrame, gap: int = 1800) -> DataFrame:
             epoch_to_timestamp("session_start").alias("session_start"),
             epoch_to_timestamp("_end").alias("session_end"),
             "lessons",
-            "word_rows",
+            F.col("word_rows").cast("long").alias("word_rows"),
             "languages",
         )
     )
 
 
+def practice_sessions(raw: DataFrame, gap: int = 1800) -> DataFrame:
+    """Sessions of each learner: lesson times no more than ``gap`` seconds apart."""
+    rows = raw.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    per_lang = rows.groupBy("user_id", "timestamp", LANG).agg(F.count(F.lit(1)).alias("_w"))
+    return sessions_from_lessons(per_lang, gap)
+
+
 def active_days(raw: DataFrame) -> DataFrame:
     """Distinct ``(user_id, active_date)`` for rows with a user and a time."""
     rows = raw.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())

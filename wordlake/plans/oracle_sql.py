@@ -409,3 +409,11 @@ LAND_RAW_ONCE_SQL = "SELECT true AS written, CAST(count(*) AS BIGINT) AS rows FR
 PARTITION_ROWS_SQL = """
 SELECT DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS event_dt, CAST(count(*) AS BIGINT) AS rows
 FROM practice_traces GROUP BY 1"""
+
+HOURLY_ACTIVITY_SQL = """
+SELECT make_timestamp(CAST(floor(timestamp / 3600) * 3600 AS BIGINT) * 1000000) AS window_start,
+       make_timestamp((CAST(floor(timestamp / 3600) * 3600 AS BIGINT) + 3600) * 1000000) AS window_end,
+       learning_language, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM practice_traces WHERE timestamp IS NOT NULL GROUP BY ALL"""
+
+DISTINCT_TRACES_SQL = "SELECT DISTINCT * FROM practice_traces"

@@ -1,0 +1,121 @@
+"""Rows kept per source, with results recomputed only for the partitions a batch touches.
+
+Layout under ``root``:
+
+* ``rows/``    input rows (or per-source partial aggregates), partitioned by a
+               part column (a date, or a user bucket), each tagged ``_source``
+               and ``_version``;
+* ``result/``  the derived table, partitioned the same way;
+* ``sources/`` an append-only log of applied ``(_source, _version, _parts)``.
+
+Applying a batch replaces every stored row of the batch's sources (so a
+re-delivered file supersedes its earlier delivery and a replayed micro-batch
+replaces its own first attempt), then recomputes the result for the touched
+parts only and overwrites just those partitions.  Each step is idempotent, so
+a job that stops anywhere can simply run again.  A source whose stored version
+is newer than the incoming one is ignored.  Every touched partition receives a
+``_marker`` row, so a partition whose rows all went away is overwritten empty
+instead of keeping stale files; readers drop marker rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordlake.sources import fs
+
+
+def _part_filter(part_col: str, parts: list) -> F.Column:
+    present = [p for p in parts if p is not None]
+    cond = F.col(part_col).isin(present) if present else F.lit(False)
+    if any(p is None for p in parts):
+        cond = cond | F.col(part_col).isNull()
+    return cond
+
+
+def _with_markers(spark: SparkSession, df: DataFrame, part_col: str, parts: list) -> DataFrame:
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    marker = spark.createDataFrame([(p,) for p in parts], f"{part_col} {fields[part_col].simpleString()}")
+    marker = marker.select(
+        *[F.col(part_col) if c == part_col else F.lit(None).cast(t).alias(c) for c, t in fields.items()],
+        F.lit(True).alias("_marker"),
+    )
+    return df.withColumn("_marker", F.lit(False)).unionByName(marker)
+
+
+def _overwrite_parts(df: DataFrame, path: str, part_col: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part_col)
+        .parquet(path)
+    )
+
+
+def read_live(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(~F.col("_marker")).drop("_marker")
+
+
+def apply_sources(
+    spark: SparkSession,
+    root: str,
+    incoming: DataFrame,
+    part_col: str,
+    rebuild: Callable[[DataFrame], DataFrame],
+) -> list:
+    """Apply ``incoming`` rows (with ``_source``, ``_version`` and ``part_col``); returns the touched parts.
+
+    ``rebuild`` maps the stored rows of some parts to the result rows of those
+    parts (it must keep ``part_col``).
+    """
+    rows_path, result_path, log_path = f"{root}/rows", f"{root}/result", f"{root}/sources"
+    # One row per incoming source: a handful per batch, so collected.
+    # Parts are wrapped in a struct so a NULL part (e.g. rows without a date) is kept.
+    src = incoming.groupBy("_source").agg(
+        F.max("_version").alias("_version"), F.collect_set(F.struct(F.col(part_col).alias("p"))).alias("_parts")
+    )
+    src_rows = src.collect()
+    if not src_rows:
+        return []
+    names = [r["_source"] for r in src_rows]
+    stored = {}
+    if fs.exists(spark, log_path):
+        for r in spark.read.parquet(log_path).where(F.col("_source").isin(names)).collect():
+            if r["_source"] not in stored or r["_version"] > stored[r["_source"]][0]:
+                stored[r["_source"]] = (r["_version"], [x["p"] for x in r["_parts"]])
+    accepted = [r for r in src_rows if r["_source"] not in stored or r["_version"] >= stored[r["_source"]][0]]
+    if not accepted:
+        return []
+    acc_names = [r["_source"] for r in accepted]
+    parts = sorted(
+        {x["p"] for r in accepted for x in r["_parts"]} | {p for s in acc_names if s in stored for p in stored[s][1]},
+        key=lambda p: (p is not None, p),
+    )
+    new_rows = incoming.where(F.col("_source").isin(acc_names))
+    if fs.exists(spark, rows_path):
+        old = read_live(spark, rows_path).where(_part_filter(part_col, parts) & ~F.col("_source").isin(acc_names))
+        new_rows = old.unionByName(new_rows.select(*old.columns))
+    # Cut the lineage to the files about to be replaced before overwriting them.
+    new_rows = new_rows.checkpoint(eager=True)
+    _overwrite_parts(_with_markers(spark, new_rows, part_col, parts), rows_path, part_col)
+    stored_rows = read_live(spark, rows_path).where(_part_filter(part_col, parts))
+    result = rebuild(stored_rows).checkpoint(eager=True)
+    _overwrite_parts(_with_markers(spark, result, part_col, parts), result_path, part_col)
+    log = spark.createDataFrame(
+        [(r["_source"], r["_version"], list(r["_parts"])) for r in accepted],
+        src.schema,
+    )
+    log.write.mode("append").parquet(log_path)
+    return parts
+
+
+def read_result(spark: SparkSession, root: str) -> DataFrame:
+    return read_live(spark, f"{root}/result")
+
+
+def union_all(dfs: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, dfs)

@@ -105,14 +105,16 @@ def quarantined_records(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select("file_name", "upload_ts", "record_no", "record", "reason")
 
 
-def to_base_rows(valid: DataFrame) -> DataFrame:
-    """Valid upload records as base-table rows (file name = last path segment)."""
+def to_base_rows(valid: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Valid upload records as base-table rows (file name = last path segment),
+    followed by any ``extra`` columns to carry along."""
     return valid.select(
         row_uuid().alias("unique_row_id"),
         delivery_filename("file_name").alias("filename"),
         *RAW_TRACE_NAMES,
         epoch_to_timestamp("timestamp").alias("event_ts"),
         epoch_to_date("timestamp").alias("event_dt"),
+        *(extra or []),
     )
 
 

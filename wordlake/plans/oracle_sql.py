@@ -417,3 +417,10 @@ SELECT make_timestamp(CAST(floor(timestamp / 3600) * 3600 AS BIGINT) * 1000000)
 FROM practice_traces WHERE timestamp IS NOT NULL GROUP BY ALL"""
 
 DISTINCT_TRACES_SQL = "SELECT DISTINCT * FROM practice_traces"
+
+# Reading landed CSV gives back the trace rows, with empty strings read as NULL.
+TRACES_FROM_CSV_SQL = """
+SELECT p_recall, timestamp, delta, nullif(user_id, '') AS user_id, nullif(learning_language, '') AS learning_language,
+       nullif(ui_language, '') AS ui_language, nullif(lexeme_id, '') AS lexeme_id,
+       nullif(lexeme_string, '') AS lexeme_string, history_seen, history_correct, session_seen, session_correct
+FROM practice_traces"""

@@ -87,26 +87,16 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
     """
     local, buckets = _prefix_tables(df, group_cols, value_col)
     sizes = buckets.groupBy(*group_cols).agg(F.max("n").alias("n"))
-    parts = []
-    for name, p in probs.items():
+    # Wanted ranks: floor(h) and floor(h)+1 (capped at n-1) for h = (n-1)p.
+    def lo_hi(p: float):
         h = (F.col("n") - 1) * F.lit(float(p))
         lo = F.floor(h)
-        parts.append(
-            sizes.select(
-                *group_cols,
-                "n",
-                F.lit(name).alias("_q"),
-                (h - lo).alias("_frac"),
-                lo.alias("_klo"),
-                F.least(lo + 1, F.col("n") - 1).alias("_khi"),
-            )
-        )
-    targets = reduce(DataFrame.unionByName, parts)
-    ranks = (
-        targets.select(*group_cols, F.col("_klo").alias("_k"))
-        .unionByName(targets.select(*group_cols, F.col("_khi").alias("_k")))
-        .distinct()
-    )
+        return h, lo, F.least(lo + 1, F.col("n") - 1)
+
+    ranks = reduce(
+        DataFrame.unionByName,
+        [sizes.select(*group_cols, k.alias("_k")) for p in probs.values() for k in lo_hi(p)[1:]],
+    ).distinct()
     # Bucket holding each wanted rank (ranks: #groups x 2#probs rows, broadcast).
     in_bucket = ns_join(buckets, F.broadcast(ranks), group_cols).where(
         (F.col("_k") >= F.col("_bbefore")) & (F.col("_k") < F.col("_bbefore") + F.col("_bcnt"))
@@ -120,12 +110,15 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
         )
         .select(*group_cols, "_k", F.col(value_col).alias("_v"))
     )
-    lo_hits = hits.withColumnsRenamed({"_k": "_klo", "_v": "_vlo"})
-    hi_hits = hits.withColumnsRenamed({"_k": "_khi", "_v": "_vhi"})
-    t = ns_join(targets, F.broadcast(lo_hits), group_cols + ["_klo"])
-    t = ns_join(t, F.broadcast(hi_hits), group_cols + ["_khi"])
-    t = t.select(*group_cols, "n", "_q", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_val"))
-    return t.groupBy(*group_cols, "n").pivot("_q", list(probs)).agg(F.first("_val"))
+    # At most 2#probs (rank, value) pairs per group, gathered into one map.
+    found = hits.groupBy(*group_cols).agg(F.map_from_entries(F.collect_list(F.struct("_k", "_v"))).alias("_m"))
+    out = ns_join(sizes, found, group_cols)
+    cols = []
+    for name, p in probs.items():
+        h, lo, hi = lo_hi(p)
+        vlo, vhi = F.element_at("_m", lo), F.element_at("_m", hi)
+        cols.append((vlo + (h - lo) * (vhi - vlo)).alias(name))
+    return out.select(*group_cols, "n", *cols)
 
 
 def percent_rank_values(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:

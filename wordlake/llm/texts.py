@@ -91,14 +91,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[ends[0] : ends[-1]], ends - ends[0]
 
 
-def word_hashes(texts: pa.Array, in_word: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of every text in order, and each text's first word (with the count of all at the end).
-
-    A word is a longest run of bytes that ``in_word`` marks; ``lower`` folds A-Z first.
-    """
-    data, begins = text_bytes(texts)
+def word_bounds(data: np.ndarray, begins: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word of every text starts and ends.  A word is a longest run of bytes that ``in_word`` marks."""
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(begins), np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     inside = in_word[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -107,11 +103,22 @@ def word_hashes(texts: pa.Array, in_word: np.ndarray, lower: bool = True) -> tup
     first[edges] = inside[edges]
     edges = begins[1:][begins[1:] > 0] - 1
     last[edges] = inside[edges]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def hashes_between(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+    """Hash of each stretch of bytes; ``lower`` folds A-Z first."""
     up, down = _powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LETTERS[lower][data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, begins)
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def word_hashes(texts: pa.Array, in_word: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of every text in order, and each text's first word (with the count of all at the end)."""
+    data, begins = text_bytes(texts)
+    starts, ends = word_bounds(data, begins, in_word)
+    return hashes_between(data, starts, ends, lower), np.searchsorted(starts, begins)
 
 
 def shingle_sets(words: np.ndarray, begins: np.ndarray, length: int) -> Iterator[np.ndarray]:

@@ -164,3 +164,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     docs = docs.drop("held_out", "score", "predicted")
     scored = docs.mapInArrow(scores, docs.withColumn("score", F.lit(0.0)).schema)
     return scored.withColumns({"held_out": held_out(), "predicted": (F.col("score") >= 0.5).cast("int")})
+
+
+def without_low_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """``docs`` without the texts that are predicted to be of low quality.  All columns stay."""
+    packed = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    good = quality_scores(packed, labels, rows).filter("predicted = 1")
+    return good.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from tokenizers import Tokenizer, pre_tokenizers
 
 WINDOW = 1 << 16
@@ -97,14 +98,14 @@ class ByteBpe:
 _SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
-def _mapper(definition: str, window: int, row: Callable[[ByteBpe, str], tuple], names: list[str], types: list[pa.DataType]):
+def _mapper(definition: str, window: int, row: Callable[[ByteBpe, str], tuple], names: list[str], types: list[pa.DataType], dropped=()):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         bpe = ByteBpe(definition, window)
         for batch in batches:
             rows = [row(bpe, text.as_py() or "") for text in batch.column("text")]
             columns = list(zip(*rows, strict=True)) if rows else [[] for _ in types]
-            kept = [(n, batch.column(n)) for n in batch.schema.names if n not in ("text", *names)]
+            kept = [(n, batch.column(n)) for n in batch.schema.names if n not in dropped]
             made = [(n, pa.array(c, t)) for n, c, t in zip(names, columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays([c for _, c in kept + made], names=[n for n, _ in kept + made])
     return run
@@ -139,12 +140,26 @@ def token_digests(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Dat
     null text counts as empty and has no tokens.  Repeated rows give repeated results; further columns are ignored.
     """
     names, types = ["n_tokens", "ids_sha256", "decoded_sha256"], [pa.int64(), pa.string(), pa.string()]
-    run = _mapper(read_definition(vocabulary), window, _digest, names, types)
+    run = _mapper(read_definition(vocabulary), window, _digest, names, types, dropped=("text",))
     return docs.select("doc_id", "text").mapInArrow(run, _SCHEMA)
 
 
 def encoded(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
-    """(doc_id, token_ids) for each row of ``docs`` (doc_id, text); an empty or null text has an empty list."""
+    """``docs`` with a column token_ids, which replaces one of that name; an empty or null text has an empty list."""
+    docs = docs.drop("token_ids")
     row = lambda bpe, text: ([i for part in bpe.encode(text) for i in part],)
     run = _mapper(read_definition(vocabulary), window, row, ["token_ids"], [pa.list_(pa.int32())])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, token_ids array<int>")
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
+
+
+def decoded(tokens: DataFrame, vocabulary: str) -> DataFrame:
+    """(doc_id, text) for each row of ``tokens`` (doc_id, token_ids); null ids give an empty text."""
+    definition = read_definition(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = ByteBpe(definition)
+        for batch in batches:
+            texts = ["".join(bpe.decode([ids or []])) for ids in batch.column("token_ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+    return tokens.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, text string")

@@ -13,18 +13,17 @@ from pyspark.sql import functions as F
 
 from wordlake.llm.texts import row_key, stored
 
-SPACE = "[ \\t-\\r]+"
 COUNTERS = 1 << 14
 LEAST_WORDS = 5
 
 
 def _words(line: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(line), SPACE), lambda w: w != ""))
+    return F.array_remove(F.array_distinct(F.split(F.translate(F.lower(line), "\t\x0b\f\r\n", " " * 5), " ")), "")
 
 
 def _rarity(docs: DataFrame) -> Column:
     """A literal array: for each counter that words are hashed to, the logarithm of its number of uses in all texts."""
-    words = docs.select(F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
+    words = docs.select(F.explode(F.split(F.translate(F.lower("text"), "\t\x0b\f\r\n", " " * 5), " ")).alias("word"))
     counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter")).count().collect()
     ranks = ["0"] * COUNTERS
     for counter, n in counts:
@@ -46,19 +45,20 @@ def _coded_lines(docs: DataFrame, ranks: Column) -> DataFrame:
 
 def _possible(percent: int) -> str:
     """Whether the nodes x and y, which share a word of their prefixes, can be similar enough; x is the later one."""
-    return (f"y.first < x.first and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) and "
+    return (f"y.node < x.node and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) and "
             f"{100 + percent} * (1 + least(x.n - x.pos - 1, y.n - y.pos - 1) + least(x.pos, y.pos)) >= {percent} * (x.n + y.n)")
 
 
-def _matched(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Keys x of the pairs (x, y) whose whole word sets are similar enough."""
+def _matched(pairs: DataFrame, nodes: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Nodes x of the pairs (x, y) whose whole word sets are similar enough."""
     pairs = stored(pairs.distinct())
-    asked = pairs.select(F.col("x").alias("key")).union(pairs.select("y")).distinct()
-    sets = stored(lines.select("key", "codes").join(asked, "key", "left_semi").dropDuplicates(["key"]))
-    side = lambda name: sets.select(F.col("key").alias(name), F.col("codes").alias(f"codes_{name}"))
+    asked = pairs.select(F.col("x").alias("node")).union(pairs.select("y")).distinct()
+    asked = nodes.select("node", F.col("first").alias("place")).join(asked, "node", "left_semi")
+    sets = stored(lines.select("place", "codes").join(asked, "place").select("node", "codes"))
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("codes").alias(f"codes_{name}"))
     common = F.size(F.array_intersect("codes_x", "codes_y"))
     union = F.size("codes_x") + F.size("codes_y") - common
-    return pairs.join(side("x"), "x").join(side("y"), "y").filter(100 * common >= percent * union).select(F.col("x").alias("key")).distinct()
+    return pairs.join(side("x"), "x").join(side("y"), "y").filter(100 * common >= percent * union).select(F.col("x").alias("node")).distinct()
 
 
 def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -73,19 +73,20 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     n = F.size("codes")
     prefix = F.slice("codes", F.lit(1), n - F.floor((percent * n + 99) / 100).cast("int") + 1)
     places = stored(lines.select("place", "key", n.alias("n"), prefix.alias("prefix")))
-    nodes = stored(places.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.min(F.struct("n", "prefix")).alias("set")))
+    nodes = places.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.min(F.struct("n", "prefix")).alias("set"))
+    nodes = stored(nodes.orderBy("first").withColumn("node", F.monotonically_increasing_id()))  # numbered by place
 
-    members = nodes.select("key", "first", "set.n", F.posexplode("set.prefix").alias("pos", "word"))
-    leaders = members.groupBy("word").agg(F.min(F.struct("first", "key", "n", "pos")).alias("y"), F.count("*").alias("uses"))
-    shared = stored(members.join(leaders.filter("uses > 1").drop("uses"), "word"))
-    stars = shared.select("y", F.struct("first", "key", "n", "pos").alias("x")).filter(_possible(percent))
-    settled = stored(_matched(stars.select("x.key", "y.key").toDF("x", "y"), lines, percent))
+    members = nodes.select("node", "set.n", F.posexplode("set.prefix").alias("pos", "word"))
+    leaders = members.groupBy("word").agg(F.min(F.struct("node", "n", "pos")).alias("y"), F.count("*").alias("uses"))
+    shared = members.join(leaders.filter("uses > 1").drop("uses"), "word")
+    stars = shared.select("y", F.struct("node", "n", "pos").alias("x")).filter(_possible(percent))
+    settled = stored(_matched(stars.select("x.node", "y.node").toDF("x", "y"), nodes, lines, percent))
 
-    asking = shared.join(settled, "key", "left_anti").filter("first != y.first").drop("y").alias("x")
-    rest = asking.join(shared.drop("y").alias("y"), F.expr(f"x.word = y.word and {_possible(percent)}"))
-    later = settled.union(_matched(rest.select("x.key", "y.key").toDF("x", "y"), lines, percent)).withColumn("later", F.lit(True))
+    asking = shared.filter("node != y.node").drop("y").join(settled, "node", "left_anti").alias("x")
+    rest = asking.join(members.alias("y"), F.expr(f"x.word = y.word and {_possible(percent)}"))
+    later = settled.union(_matched(rest.select("x.node", "y.node").toDF("x", "y"), nodes, lines, percent)).withColumn("later", F.lit(True))
 
-    repeated = nodes.select("key", "first", "last").join(later, "key", "left").filter("later or first != last")
+    repeated = nodes.select("node", "key", "first", "last").join(later, "node", "left").filter("later or first != last")
     found = places.select("key", "place").join(repeated, "key").filter("later or place != first")
     return found.select("place.*").distinct()
 

@@ -123,3 +123,11 @@ def test_write_table_snapshots(spark, tmp_path):
     write_table(df, str(tmp_path), "t")
     write_table(spark.range(3), str(tmp_path), "t")
     assert read_table(spark, str(tmp_path), "t").count() == 3
+
+
+def test_one_hot_language_pair_is_written_by_several_tasks(spark, tiny, tmp_path):
+    hot = {"timestamp": F.lit(1_709_510_400), "learning_language": F.lit("es"), "ui_language": F.lit("en")}
+    raw = read_input(spark, tiny, "practice_traces").withColumns(hot)
+    loads.write_base_rows(spark, raw, str(tmp_path))
+    files = [f for f in tmp_path.rglob("*.parquet") if "event_dt=2024-03-04" in str(f)]
+    assert len(files) > 1

@@ -126,3 +126,11 @@ def test_upsert_is_order_independent_and_idempotent(spark, tiny, tmp_path):
     again = UP.merge_current_traces(spark, up, wh).collect()
     # NaN recall values compare unequal as floats, so rows are compared normalised.
     assert Counter(tuple(norm(v) for v in r) for r in once) == Counter(tuple(norm(v) for v in r) for r in again)
+
+
+def test_long_quoted_field_is_one_field(spark):
+    tag = '"' + 'word, ""quoted""\n' * 2000 + '"'
+    table = spark.createDataFrame([(2, f"a,{tag},b"), (3, f"a,{tag}x,b")], "record_no long, record string")
+    rows = {r["record_no"]: r for r in U.split_records(table).collect()}
+    assert rows[2]["_well_formed"] and rows[2]["_fields"] == ["a", tag, "b"]
+    assert not rows[3]["_well_formed"]

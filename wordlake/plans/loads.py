@@ -27,17 +27,17 @@ REPORT_TABLES = ["language_share", "accuracy_summary", "accuracy_density", "prac
 def write_base_rows(spark: SparkSession, raw: DataFrame, warehouse: str, file_name: str = DEFAULT_FILE_NAME) -> str:
     """Full refresh of the base table from 12-column trace rows.
 
-    Rows are range-partitioned on (event_dt, learning_language, ui_language), so a
-    very large day is split over several writer tasks, and sorted within each
-    task, so every file is ordered by the two language codes.  The random row id
+    Rows are range-partitioned on (event_dt, learning_language, ui_language) and a
+    hash of the row, so a very large day or language pair is split over several
+    writer tasks, and sorted within each task, so every file is ordered by the two language codes.  The random row id
     is added after the shuffle, keeping the shuffled data deterministic for
     task retries.
     """
     ensure_table(spark, warehouse, BASE_TABLE, BASE_TRACE_SCHEMA, partition_by=["event_dt"])
     keys = ["event_dt", "learning_language", "ui_language"]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    timed = with_event_time(raw.select(*RAW_TRACE_NAMES)).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    base = timed.select(
+    timed = with_event_time(raw.select(*RAW_TRACE_NAMES)).repartitionByRange(n, *keys, F.xxhash64(*RAW_TRACE_NAMES))
+    base = timed.sortWithinPartitions(*keys).select(
         row_uuid().alias("unique_row_id"),
         F.lit(file_name).alias("filename"),
         *RAW_TRACE_NAMES,

@@ -30,7 +30,7 @@ def _write_base(spark: SparkSession, rows: DataFrame, warehouse: str) -> str:
     keys = ["event_dt", "learning_language", "ui_language"]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     timed = rows.withColumn("event_dt", epoch_to_date("timestamp"))
-    ordered = timed.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ordered = timed.repartitionByRange(n, *keys, F.xxhash64(*timed.columns)).sortWithinPartitions(*keys)
     return write_table(U.to_base_rows(ordered), warehouse, BASE_TABLE, partition_by=["event_dt"])
 
 

@@ -19,11 +19,12 @@ from wordlake.functions import epoch_to_date, epoch_to_timestamp, row_uuid
 from wordlake.schemas import RAW_TRACE_COLUMNS, RAW_TRACE_NAMES
 
 # One CSV field: a quoted field with doubled inner quotes, or an unquoted run.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive, so a long field takes no stack.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 # Applied to "," + record so every field, the first included, follows a comma
 # (no zero-length match can swallow a leading empty field).
 _FIELDS_RE = r",(" + _FIELD + ")"
-_RECORD_RE = r"^(?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*$"
+_RECORD_RE = r"^(?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*+$"
 _INT_RE = r"^[+-]?[0-9]+$"
 _DEC_RE = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 _SPECIAL_DOUBLE_RE = r"^[+-]?(?:NaN|Infinity)$"

@@ -134,6 +134,15 @@ def test_tokens_equal_the_library_at_any_window(spark):
     assert [back[k]["text"] for k in (0, 1)] == ["Ünï", ""]
 
 
+def test_words_remembered_apart_equal_whole_texts():
+    definition, chance = tokens.read_definition(VOCABULARY), random.Random(5)
+    library, streamed = Tokenizer.from_str(definition), tokens.ByteBpe(definition)
+    parts = [" ", "  ", "\n", "\r\n", "\t", ".", ",", "!?", "'s", "don't", "The", "Straße", "ſ", "\u0301", "3", "²", "٣", "_", "日本", "😀", "<|endoftext|>"]
+    for _ in range(3000):
+        text = "".join(chance.choices(parts, k=chance.randint(1, 14)))
+        assert [i for part in streamed.encode(text) for i in part] == library.encode(text, add_special_tokens=False).ids
+
+
 def test_contamination_counts_and_cuts(spark):
     item, short = words(5, 14), "tiny phrase"
     benchmark = spark.createDataFrame([("b", item), ("a", short), ("c", None)], "item_id string, text string")

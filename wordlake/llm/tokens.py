@@ -14,6 +14,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +22,12 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer, pre_tokenizers
 
 WINDOW = 1 << 16
+MEMO_WORDS, MEMO_CHARS = 1 << 18, 40  # words whose tokens a task remembers, and the longest of them
 _SETTLED = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_LETTERS = re.compile(f"[ ]?[{_LATIN}]+")  # a word that no pre-tokenizer parts
+_WORD_START = re.compile(  # before a space and a word, before and after a line break, before punctuation
+    rf"(?:(?<=[^\W_])|(?<=[.,;:!?]))(?=[ ][^\W_])|(?<=[0-9{_LATIN}])(?=[.,;:!?\n])|(?<=[0-9{_LATIN}]\n)(?=[^\W_])")
 
 
 class ByteBpe:
@@ -46,6 +52,9 @@ class ByteBpe:
             known = token not in special and all(c in byte_of for c in token)
             self.bytes[i] = bytes(byte_of[c] for c in token) if known else token.encode()
         self.lookahead = max(len(t) for t in self.tokenizer.get_vocab(with_added_tokens=False))
+        self.letter_of = {b: c for c, b in byte_of.items()}
+        self.by_word = not any(_LETTERS.fullmatch(t) or _WORD_START.search(t) for t in special)
+        self.memo: dict[str, list[int]] = {}
 
     def windows(self, text: str) -> Iterator[str]:
         """Consecutive parts of the text that can be encoded by themselves."""
@@ -62,7 +71,7 @@ class ByteBpe:
         """The ids of the text, a list for each settled part."""
         for part in self.windows(text):
             if len(part) <= 4 * self.window:
-                yield self.tokenizer.encode(part, add_special_tokens=False).ids
+                yield self._encode_words(_WORD_START.split(part) if self.by_word else [part])
                 continue
             for piece in self.split_special.split(part) if self.split_special else [part]:
                 if piece in self.special:
@@ -71,6 +80,24 @@ class ByteBpe:
                     for run, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece):
                         yield from self._encode_run(run)
 
+    def _encode_words(self, words: list[str]) -> list[int]:
+        """The ids of words that are settled each by itself.  Frequent words are encoded once."""
+        if len(self.memo) > MEMO_WORDS:
+            self.memo.clear()
+        new, mixed, tokenize = set(words).difference(self.memo), [], self.tokenizer.model.tokenize
+        for word in new:
+            if _LETTERS.fullmatch(word):
+                self.memo[word] = [t.id for t in tokenize(word.encode().decode("latin-1").translate(self.letter_of))]
+            else:
+                mixed.append(word)
+        for word, encoding in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False), strict=True):
+            self.memo[word] = encoding.ids
+        ids = list(chain.from_iterable(map(self.memo.__getitem__, words)))
+        for word in new:
+            if len(word) > MEMO_CHARS:
+                del self.memo[word]
+        return ids
+
     def _encode_run(self, run: str) -> Iterator[list[int]]:
         model, start, size = self.tokenizer.model, 0, self.window
         ids = lambda end: [t.id for t in model.tokenize(run[start:end])]
@@ -124,7 +151,7 @@ def _digest(bpe: ByteBpe, text: str) -> tuple[int, str, str]:
         nonlocal count
         for part in bpe.encode(text):
             if part:
-                ids_hash.update(("," * (count > 0) + ",".join(map(str, part))).encode())
+                ids_hash.update(("," * (count > 0) + ",".join([str(i) for i in part])).encode())
                 count += len(part)
                 yield part
 

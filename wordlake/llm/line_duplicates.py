@@ -38,9 +38,10 @@ def _coded_lines(docs: DataFrame, ranks: Column) -> DataFrame:
 
     lines = docs.select("doc_id", row_key("doc_id", "text").alias("row_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     hashes = F.transform(_words(F.col("line")), lambda w: F.xxhash64(w))
-    coded = lines.select(F.struct("doc_id", "row_key", "line_no").alias("place"), F.sort_array(F.transform(hashes, code)).alias("codes"))
-    key = F.struct(F.xxhash64("codes").alias("a"), F.xxhash64(F.lit(1), "codes").alias("b"))
-    return coded.filter(F.size("codes") >= LEAST_WORDS).withColumn("key", key)
+    place = F.struct("doc_id", "row_key", "line_no").alias("place")
+    key = lambda codes: F.struct(F.xxhash64(codes).alias("a"), F.xxhash64(F.lit(1), codes).alias("b"))
+    sets = F.transform(F.array(F.sort_array(F.transform(hashes, code))), lambda c: F.struct(key(c).alias("key"), c.alias("codes")))
+    return lines.select(place, F.inline(F.filter(sets, lambda s: F.size(s["codes"]) >= LEAST_WORDS)))  # codes are worked out once
 
 
 def _possible(percent: int) -> str:

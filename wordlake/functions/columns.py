@@ -81,22 +81,20 @@ def delta_bucket(delta) -> Column:
 def eastern_time_label(ts) -> Column:
     """An instant as New York wall time, e.g. '2024-03-20 01:02 PM EDT'.
 
-    The New York offset at the instant is taken from ``from_utc_timestamp`` (pure
-    microsecond arithmetic) and the wall clock is rendered from a zone-less
-    timestamp, so the label is the same in any session time zone.
+    The text is put together from the date and the seconds of the New York day, so it is
+    the same in any session time zone, also on days when that zone changes its clocks.
     """
     ts = _c(ts)
     secs = F.unix_seconds(ts)
     offset = F.unix_seconds(F.from_utc_timestamp(ts, "America/New_York")) - secs
     local = secs + offset
-    wall = F.date_from_unix_date(F.floor(local / F.lit(SECONDS_PER_DAY)).cast("int")).cast(
-        "timestamp_ntz"
-    ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.pmod(local, F.lit(SECONDS_PER_DAY)))
+    day = F.date_from_unix_date(F.floor(local / F.lit(SECONDS_PER_DAY)).cast("int")).cast("string")
+    minute = F.floor(F.pmod(local, F.lit(SECONDS_PER_DAY)) / 60)
+    hour = F.floor(minute / 60)
+    clock = F.format_string("%02d:%02d", F.pmod(hour + 11, F.lit(12)) + 1, F.pmod(minute, F.lit(60)))
+    half = F.when(hour < 12, F.lit("AM")).otherwise(F.lit("PM"))
     abbrev = F.when(offset == F.lit(-4 * 3600), F.lit("EDT")).otherwise(F.lit("EST"))
-    return F.when(
-        ts.isNotNull(),
-        F.concat(F.date_format(wall, "yyyy-MM-dd hh:mm a"), F.lit(" "), abbrev),
-    )
+    return F.when(ts.isNotNull(), F.concat_ws(" ", day, clock, half, abbrev))
 
 
 def percent_label(fraction) -> Column:

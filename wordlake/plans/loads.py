@@ -132,8 +132,9 @@ def reports_from_marts(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def dashboard_reports(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build the report tables.  A given warehouse must hold the marts; without one they are built first."""
     wh = resolve_warehouse(spark, warehouse, "dashboard_reports")
-    if not table_exists(spark, wh, "user_learning_language"):
+    if warehouse is None:
         build_marts(spark, tables_dir, wh)
     return reports_from_marts(spark, wh)
 

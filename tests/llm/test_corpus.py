@@ -60,15 +60,22 @@ def test_near_duplicates_link_edited_copies(spark):
 
 def test_lines_match_brute_force(spark):
     rng = random.Random(3)
-    lines = [" ".join(rng.choices("abcdefghijkl", k=rng.randint(3, 12))) for _ in range(300)]
+    lines = [" ".join(rng.choices("abcdefghijkl", k=rng.randint(1, 12))) for _ in range(300)]
     texts = ["\n".join(lines[k : k + 10]) for k in range(0, 300, 10)]
     sets = [set(line.split()) for line in lines]
     expected = {
-        (k // 10, k % 10) for k, a in enumerate(sets) if len(a) >= 5
-        and any(len(b) >= 5 and 100 * len(a & b) >= 80 * len(a | b) for b in sets[:k])}
+        (k // 10, k % 10) for k, a in enumerate(sets)
+        if any(100 * len(a & b) >= 80 * len(a | b) for b in sets[:k])}
     assert {(r["doc_id"], r["line_no"]) for r in duplicate_lines(docs(spark, *texts)).collect()} == expected
     left = by_id(without_duplicate_lines(docs(spark, "one two three four five\nkeep", "five four three two one", "keep")))
-    assert {k: r["text"] for k, r in left.items()} == {0: "one two three four five\nkeep", 2: "keep"}
+    assert {k: r["text"] for k, r in left.items()} == {0: "one two three four five\nkeep"}
+
+
+def test_short_and_unspaced_lines_are_matched(spark):
+    chinese = "今天天气很好我们一起去公园散步然后回家吃晚饭"
+    texts = ("All rights reserved.\nfirst", f"second\nall rights reserved.\n{chinese}", f"third\n{chinese}吧", "rights reserved.\n***")
+    left = by_id(without_duplicate_lines(docs(spark, *texts)))
+    assert [left[k]["text"] for k in range(4)] == ["All rights reserved.\nfirst", f"second\n{chinese}", "third", "rights reserved.\n***"]
 
 
 def test_shards_fit_the_limit(spark):

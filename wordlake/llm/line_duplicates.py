@@ -2,7 +2,7 @@
 
 The words of a line are put in order of rarity.  Two lines can only be similar enough if they share one of their first
 few words, and if their lengths and the places of that word allow enough words in common.  Such pairs are confirmed on
-all words.  Equal word sets are one node of the join.  Each node is first compared with the earliest node of its word;
+all words.  Equal word sets are one node of the join, and sets too small to resemble another one stay out of it.  Each node is first compared with the earliest node of its word;
 the later ones that match are settled and ask no further, so many variants of one line don't meet in pairs.
 """
 
@@ -14,16 +14,24 @@ from pyspark.sql import functions as F
 from wordlake.llm.texts import row_key, stored
 
 COUNTERS = 1 << 14
-LEAST_WORDS = 5
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters: these scripts put no spaces between words.
+UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+
+
+def _split(text: Column) -> Column:
+    """Words between spaces; in scripts without spaces, each character together with the next."""
+    text = F.translate(F.lower(text), "\t\x0b\f\r\n", " " * 5)
+    paired = F.regexp_replace(text, f"({UNSPACED})(?=({UNSPACED})?)", " $1$2 ")
+    return F.split(F.when(text.rlike(UNSPACED), paired).otherwise(text), " ")
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.array_distinct(F.split(F.translate(F.lower(line), "\t\x0b\f\r\n", " " * 5), " ")), "")
+    return F.array_remove(F.array_distinct(_split(line)), "")
 
 
 def _rarity(docs: DataFrame) -> Column:
     """A literal array: for each counter that words are hashed to, the logarithm of its number of uses in all texts."""
-    words = docs.select(F.explode(F.split(F.translate(F.lower("text"), "\t\x0b\f\r\n", " " * 5), " ")).alias("word"))
+    words = docs.select(F.explode(_split(F.col("text"))).alias("word"))
     counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter")).count().collect()
     ranks = ["0"] * COUNTERS
     for counter, n in counts:
@@ -32,7 +40,7 @@ def _rarity(docs: DataFrame) -> Column:
 
 
 def _coded_lines(docs: DataFrame, ranks: Column) -> DataFrame:
-    """(place, key, codes) of every line with enough words.  A word's code is its rarity, then 56 bits of its hash."""
+    """(place, key, codes) of every line with a word.  A word's code is its rarity, then 56 bits of its hash."""
     def code(hashed: Column) -> Column:
         return F.shiftleft(F.get(ranks, F.pmod(hashed, F.lit(COUNTERS))), 56) + hashed.bitwiseAND(F.lit((1 << 56) - 1))
 
@@ -41,12 +49,16 @@ def _coded_lines(docs: DataFrame, ranks: Column) -> DataFrame:
     place = F.struct("doc_id", "row_key", "line_no").alias("place")
     key = lambda codes: F.struct(F.xxhash64(codes).alias("a"), F.xxhash64(F.lit(1), codes).alias("b"))
     sets = F.transform(F.array(F.sort_array(F.transform(hashes, code))), lambda c: F.struct(key(c).alias("key"), c.alias("codes")))
-    return lines.select(place, F.inline(F.filter(sets, lambda s: F.size(s["codes"]) >= LEAST_WORDS)))  # codes are worked out once
+    return lines.select(place, F.inline(F.filter(sets, lambda s: F.size(s["codes"]) > 0)))  # codes are worked out once
 
 
 def _possible(percent: int) -> str:
-    """Whether the nodes x and y, which share a word of their prefixes, can be similar enough; x is the later one."""
+    """Whether the nodes x and y, which share a word of their prefixes, can be similar enough; x is the later one.
+
+    Their sets differ, so sets of one size have a word each that the other lacks.
+    """
     return (f"y.node < x.node and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) and "
+            f"(x.n != y.n or 100 * (x.n - 1) >= {percent} * (x.n + 1)) and "
             f"{100 + percent} * (1 + least(x.n - x.pos - 1, y.n - y.pos - 1) + least(x.pos, y.pos)) >= {percent} * (x.n + y.n)")
 
 
@@ -66,8 +78,9 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, row_key, line_no) of each line whose words match those of an earlier line of ``docs`` (doc_id, text).
 
     Lines match if the distinct words they share are ``percent`` of all their distinct words or more, in any order and
-    case.  Earlier means a smaller doc_id (null first), then a smaller line number.  Lines of fewer than five distinct
-    words say too little to be copies and never match.  Rows that are equal in doc_id and text are treated as one.
+    case.  Earlier means a smaller doc_id (null first), then a smaller line number.  Lines without a word never match.
+    Where a script has no spaces, two neighbouring characters count as a word.  Rows that are equal in doc_id and text
+    are treated as one.
     """
     docs = docs.select("doc_id", "text")
     lines = _coded_lines(docs, _rarity(docs))
@@ -77,7 +90,8 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     nodes = places.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.min(F.struct("n", "prefix")).alias("set"))
     nodes = stored(nodes.orderBy("first").withColumn("node", F.monotonically_increasing_id()))  # numbered by place
 
-    members = nodes.select("node", "set.n", F.posexplode("set.prefix").alias("pos", "word"))
+    similar = nodes.filter(100 * F.col("set.n") >= percent * (F.col("set.n") + 1))  # smaller sets only match equal ones
+    members = similar.select("node", "set.n", F.posexplode("set.prefix").alias("pos", "word"))
     leaders = members.groupBy("word").agg(F.min(F.struct("node", "n", "pos")).alias("y"), F.count("*").alias("uses"))
     shared = members.join(leaders.filter("uses > 1").drop("uses"), "word")
     stars = shared.select("y", F.struct("node", "n", "pos").alias("x")).filter(_possible(percent))

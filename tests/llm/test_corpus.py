@@ -58,6 +58,19 @@ def test_near_duplicates_link_edited_copies(spark):
     assert sorted(r["doc_id"] for r in without_near_duplicates(table).collect()) == [0, 1, 4, 5]
 
 
+def test_one_row_stays_of_near_duplicates_with_missing_or_repeated_ids(spark):
+    a, b, c, d, e = (words(k, 60) for k in range(20, 25))
+    rows = [(1, a), (None, a), (None, b), (2, c), (3, c), (3, d), (None, e), (None, e), (None, e + " more"), (4, b + " x"), (5, d), (5, d), (6, None), (6, None)]
+    table = spark.createDataFrame([(k, t, str(n)) for n, (k, t) in enumerate(rows)], DOCS)
+    left = [(r["doc_id"], r["text"]) for r in without_near_duplicates(table).collect()]
+    assert len(left) == 7
+    assert {(1, a), (2, c), (3, d), (4, b + " x"), (6, None)} < set(left)
+    assert sum(k is None and t.startswith(e) for k, t in left) == 1
+    assert near_duplicates(table).filter("kept").count() == 7
+    same = spark.createDataFrame([(7, a, "x"), (7, a, "y"), (7, a + " more", "z")], DOCS)
+    assert without_near_duplicates(same).count() == 1
+
+
 def test_lines_match_brute_force(spark):
     rng = random.Random(3)
     lines = [" ".join(rng.choices("abcdefghijkl", k=rng.randint(1, 12))) for _ in range(300)]

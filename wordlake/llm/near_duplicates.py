@@ -133,20 +133,15 @@ def _crossing(members: DataFrame, components: DataFrame) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One row for each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
-
-    Words are split at white space, A-Z in lower case.  A text of fewer than ``shingle`` words is one shingle; a
-    null or empty text has none and is linked with nothing.  component_id is the smallest doc_id that links lead to,
-    and kept marks the row that bears it.  Rows that repeat a doc_id are told apart by their texts.  A row with a
-    null doc_id takes part in links, and is kept only if its component has no doc_id at all.  Further columns of
-    ``docs`` are ignored; an empty table gives an empty result.
-    """
+def _judged(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """The rows of ``near_duplicates`` with their row_key."""
     rows = docs.select("doc_id", "text").withColumn("row_key", row_key("doc_id", "text"))
-    sketches = stored(rows.select("doc_id", "row_key", "text").mapInArrow(_sketcher(shingle), _SKETCH))
+    sketches = rows.select("doc_id", "row_key", "text").mapInArrow(_sketcher(shingle), _SKETCH)
+    sketches = stored(sketches.withColumn("row_no", F.monotonically_increasing_id()))
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "row_no")  # the least row of a component is kept
     nodes = (sketches.filter("n_shingles > 0").groupBy(F.col("set_key").alias("node"))
-             .agg(F.min(F.struct("row_key", "bands")).alias("row"), F.min("doc_id").alias("doc_id")))
-    nodes = stored(nodes.select("node", "doc_id", "row.row_key", "row.bands"))
+             .agg(F.min(F.struct(rank.alias("rank"), "bands")).alias("row")))
+    nodes = stored(nodes.select("node", "row.rank", "row.rank.row_key", "row.bands"))
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).filter("n > 1")
@@ -160,21 +155,40 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     rest = linked(_crossing(members, connected_components(links)), sets, similarity)
     components = connected_components(links.union(rest))
 
-    of_node = nodes.select("node", "doc_id").join(components, "node", "left").withColumn(
+    of_node = nodes.select("node", "rank").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    ids = of_node.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = stored(of_node.join(ids, "component").select(F.col("node").alias("set_key"), "component_id"))
-    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return (sketches.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", alone.alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    first = of_node.groupBy("component").agg(F.min("rank").alias("first"))
+    named = stored(of_node.join(first, "component").select(F.col("node").alias("set_key"), "first.doc_id", "first.row_no")
+                   .toDF("set_key", "component_id", "kept_no"))
+    alone = F.col("n_shingles") == 0
+    return (sketches.select("doc_id", "n_shingles", "set_key", "row_key", "row_no").join(named, "set_key", "left")
+            .select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+                    (alone | (F.col("row_no") == F.col("kept_no"))).alias("kept"), "row_key"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
+    """One row for each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
+
+    Words are split at white space, A-Z in lower case.  A text of fewer than ``shingle`` words is one shingle; a
+    null or empty text has none, is linked with nothing and is kept.  component_id is the smallest doc_id that links lead
+    to, and kept marks one row that bears it, also where several do.  A row with a null doc_id takes part in links, and is
+    kept only if its component has no doc_id at all.  Further columns of ``docs`` are ignored; an empty table gives an
+    empty result.
+    """
+    return _judged(docs, shingle, similarity).drop("row_key")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: that of the smallest doc_id.
 
-    All columns stay.  Documents without words stay.  Of rows that repeat a doc_id, those whose own text is kept stay.
+    All columns stay.  Documents without words stay.  Rows that share a doc_id, or have none, are judged each by its own
+    text.  Of rows that are equal in doc_id and text, one stays.
     """
-    removed = near_duplicates(docs, shingle, similarity).filter(~F.col("kept")).select("doc_id").distinct()
-    removed = removed.select(F.col("doc_id").alias("removed_doc_id"))
-    return docs.join(removed, docs["doc_id"].eqNullSafe(removed["removed_doc_id"]), "left_anti")
+    judged = _judged(docs, shingle, similarity).filter("n_shingles > 0").groupBy(F.col("row_key").alias("__key"))
+    judged = stored(judged.agg(F.max("kept").alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1"))
+    keyed = docs.withColumn("__key", row_key("doc_id", "text"))
+    left = keyed.join(judged.select("__key"), "__key", "left_anti")
+    repeated = judged.filter("kept").select("__key")
+    if not repeated.isEmpty():
+        left = left.unionByName(keyed.join(repeated, "__key", "left_semi").dropDuplicates(["__key"]))
+    return left.select(*docs.columns)

@@ -137,6 +137,21 @@ def test_cut_follows_neighbours_and_page_text():
     assert main_text(None) == ""
 
 
+@pytest.mark.parametrize("page", [
+    "{nav}<div class='content has-sidebar'><article>{body}</article><div class=sidebar>{other}</div></div>{foot}",
+    "<form>{nav}<div>{body}</div>{foot}</form>",
+    "{nav}<div class=widget><form><div id=social-main><main>{body}</main></div></form></div>{foot}",
+    "{nav}<div class=has-sidebar><div>{body}</div><div class=sidebar>{other}</div></div>{foot}",
+    "<article>{body}</article><div class=comments><article class=comment>{other}</article></div>{foot}",
+    "<article>{body}<div class=comments>{other}</div></article><aside><article>{other}</article></aside>",
+])
+def test_wrappers_around_an_article_keep_it(page):
+    paragraphs, other = ["A title", *[words(k, 45) for k in range(5)], "Short end."], f"<p>{words(9, 40)}</p>"
+    body = "<h1>A title</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs[1:])
+    html = page.format(nav="<nav><a href=x>Menu</a></nav>", foot=f"<footer>{other}</footer>", body=body, other=other)
+    assert main_text(html) == " ".join(paragraphs)
+
+
 def test_page_table(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<article>Hi")], "page_id long, url string, html string")
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in main_texts(pages).collect()} == {1: ("", 0), 2: ("Hi", 2)}

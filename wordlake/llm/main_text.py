@@ -2,6 +2,9 @@
 
 Each block of text is a node.  What speaks for content or against it is its link to the source or the sink; neighbouring
 blocks, and successive blocks of one container, are linked with each other.  The cheapest cut labels all blocks at once.
+
+Tags and class names that usually stand for what surrounds an article count against their text, but only as far as the
+page has other text that could be the article: a form or a "has-sidebar" around the whole page says next to nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ AROUND = set("nav header footer aside form menu dialog".split())
 NAMES = set("ad ads advert advertisement sponsor sponsored promo banner nav navigation menu breadcrumb breadcrumbs header footer "
             "sidebar aside widget related share social cookie cookies consent notice popup modal newsletter subscribe signup login "
             "search comment comments respond disqus".split())
-INSIDE, OUTSIDE = 4.0, -12.0
+INSIDE, AROUND_COST, HIDDEN = 4.0, 7.0, -12.0
 NEAR, SAME_CONTAINER = 0.1, 0.6
 
 
@@ -31,6 +34,7 @@ NEAR, SAME_CONTAINER = 0.1, 0.6
 class Block:
     container: int
     place: float
+    region: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -43,12 +47,13 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, float, int]] = [("", 0.0, 0)]  # tag, what the place says, container
-        self.unseen, self.links, self.containers, self.blocks = 0, 0, 0, [Block(0, 0.0)]
+        self.open: list[tuple[str, float, int, int]] = [("", 0.0, 0, 0)]  # tag, what the place says, region, container
+        self.regions = [0]  # the region around each region that a tag or name marks as surroundings; 0 is the page
+        self.unseen, self.links, self.containers, self.blocks = 0, 0, 0, [Block(0, 0.0, 0)]
 
     def _begin(self) -> None:
-        _, place, container = self.open[-1]
-        self.blocks.append(Block(container, place))
+        _, place, region, container = self.open[-1]
+        self.blocks.append(Block(container, place, region))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -57,32 +62,36 @@ class _Blocks(HTMLParser):
             return
         if tag == "body":
             self.unseen, self.open = 0, self.open[:1]
-        _, place, container = self.open[-1]
+        _, place, region, container = self.open[-1]
         known = dict(attrs)
         names = set(re.findall("[a-z]+", " ".join(known.get(k) or "" for k in ("class", "id", "role")).lower()))
         hidden = "hidden" in known or "display:none" in (known.get("style") or "").replace(" ", "")
-        if hidden or (place <= 0 or tag != "header") and (tag in AROUND or names & NAMES) and tag not in ("body", "html", "article", "main"):
-            place = OUTSIDE
-        elif tag in ("article", "main") and place > OUTSIDE:
+        main = tag in ("article", "main")
+        if tag not in ("body", "html") and (place <= 0 or tag != "header") and (tag in AROUND or names & NAMES):
+            self.regions.append(region)
+            region, place = len(self.regions) - 1, min(place, 0.0) if not main else place
+        if hidden or place == HIDDEN:
+            place = HIDDEN
+        elif main and not any(t in ("article", "main") for t, *_ in self.open):
             place = INSIDE
         if tag not in INLINE and tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li"):
             self.containers += 1
             container = self.containers
-        self.open.append((tag, place, container))
+        self.open.append((tag, place, region, container))
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
-        if tag not in INLINE or place != self.blocks[-1].place:
+        if tag not in INLINE or (place, region) != (self.blocks[-1].place, self.blocks[-1].region):
             self._begin()
 
     def handle_endtag(self, tag: str) -> None:
         at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k][0] == tag), 0)
         if not at:
             return
-        for closed, _, _ in self.open[at:]:
+        for closed, *_ in self.open[at:]:
             self.unseen -= closed in UNSEEN
             self.links -= closed == "a"
         del self.open[at:]
-        if tag not in INLINE or self.open[-1][1] != self.blocks[-1].place:
+        if tag not in INLINE or self.open[-1][1:3] != (self.blocks[-1].place, self.blocks[-1].region):
             self._begin()
 
     def handle_data(self, data: str) -> None:
@@ -121,16 +130,42 @@ def source_side(worth: list[float], links: list[tuple[int, int, float]]) -> list
             room[b][a] += flow
 
 
+def region_costs(regions: list[int], blocks: list[tuple[Block, int]]) -> list[float]:
+    """What speaks against the text of each region, from the page inwards.  ``blocks`` come with their numbers of words.
+
+    A region counts in full if much text stands beside it: text that no region marks, or that of a larger region.
+    """
+    direct = [0] * len(regions)
+    for block, words in blocks:
+        direct[block.region] += words - block.linked if block.place != HIDDEN else 0
+    own, inner = direct.copy(), [[] for _ in regions]
+    for k in range(len(regions) - 1, 0, -1):
+        own[regions[k]] += own[k]
+        inner[regions[k]].append(k)
+    costs, beside = [0.0] * len(regions), [0] * len(regions)
+    for around, parts in enumerate(inner):
+        larger = tied = 0
+        for n, k in enumerate(parts := sorted(parts, key=lambda k: -own[k])):
+            tied = tied + own[k] if n and own[k] == own[parts[n - 1]] else own[k]
+            larger += own[k]
+            beside[k] = beside[around] + direct[around] + larger - tied
+            against = beside[k] + 10 / max(own[k], 1)  # a few words alone are hardly an article
+            costs[k] = costs[around] + AROUND_COST * against / (against + own[k] / 10)
+    return costs
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: blocks in page order, joined by a space; empty if there is none."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     blocks = [(b, text) for b in parser.blocks if (text := b.text())]
+    counts = [len(text.split()) for _, text in blocks]
+    costs = region_costs(parser.regions, [(b, n) for (b, _), n in zip(blocks, counts, strict=True)])
     worth, links, last = [], [], {}
-    for k, (block, text) in enumerate(blocks):
-        words = len(text.split())
-        worth.append(block.place + min(words / 10, 3.0) - 0.5 - 4.0 * min(block.linked / words, 1.0) * (block.place <= 0))
+    for k, ((block, _), words) in enumerate(zip(blocks, counts, strict=True)):
+        linked = 4.0 * min(block.linked / words, 1.0) * (block.place <= 0 or block.region > 0)
+        worth.append(block.place - costs[block.region] + min(words / 10, 3.0) - 0.5 - linked)
         if k:
             links.append((k - 1, k, NEAR))
         if block.container in last:

@@ -1,7 +1,8 @@
 """Personal data in texts, and the terms that give it away.
 
-Addresses and numbers are found by pattern.  A term beside them discloses a value if, over the whole corpus, most of the
-term's uses stand beside that one value: then whoever reads the term learns the value.  Such terms are marked as well.
+Addresses and numbers are found by pattern.  A term discloses a value if, by the counts of the whole corpus, it leaves at
+most one bit of information about the value open: then whoever reads the term learns the value.  Such terms are marked in
+the texts that hold a value.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-BESIDE = 60  # characters on each side of a value in which terms are weighed
-LEAST_USES, LEAST_SHARE = 3, 0.5
+_LETTER = r"[\p{L}\p{M}]"
+EVIDENCE = 4  # bits; see disclosing_terms
 
 
 def _valid(span: Column) -> Column:
@@ -32,41 +33,61 @@ def _valid(span: Column) -> Column:
             .when(span["kind"] == "phone", F.length(digits).between(10, 15)).otherwise(True))
 
 
-def _terms(found: DataFrame) -> DataFrame:
-    """(row_key, value, term, start, end) of each word of four letters or more beside a value."""
-    values = found.select("row_key", "text", F.explode("base").alias("s"))
-    sides = values.select("row_key", F.xxhash64("s.value").alias("value"), F.explode(F.array(
-        F.struct(F.greatest(F.col("s.start") - BESIDE, F.lit(0)).alias("at"), F.col("s.start").alias("to")),
-        F.struct(F.col("s.end").alias("at"), (F.col("s.end") + BESIDE).alias("to")))).alias("side"), "text")
-    piece = F.substring("text", F.col("side.at") + 1, F.col("side.to") - F.col("side.at"))
-    words = sides.select("row_key", "value", "side.at", F.explode(matches(piece, "term", len(PATTERNS), r"(?<![\p{L}])\p{L}{4,}+")).alias("w"))
-    return words.select("row_key", "value", F.lower("w.value").alias("term"), (F.col("at") + F.col("w.start")).alias("start"),
-                        (F.col("at") + F.col("w.end")).alias("end"), F.col("w.value").alias("written"))
+def _words(text: Column) -> Column:
+    """The distinct words of a text as they are written, without those inside addresses."""
+    outside = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_remove(F.array_distinct(F.split(outside, r"[^\p{L}\p{M}]+")), "")
 
 
-def disclosing_terms(found: DataFrame, beside: DataFrame) -> DataFrame:
-    """(value, term) where the term's uses beside the value are many enough, in number and as a share of all its uses."""
-    pairs = beside.groupBy("value", "term").agg(F.countDistinct("row_key", "start").alias("together")).filter(F.col("together") >= LEAST_USES)
-    pairs = stored(pairs)
-    words = found.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
-    uses = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("uses"))
-    return pairs.join(uses, "term").filter(F.col("together") >= LEAST_SHARE * F.col("uses")).select("value", "term")
+def _terms(texts: DataFrame) -> DataFrame:
+    """(row_key, term) for each row of ``texts`` and each of its distinct words in lower case."""
+    return texts.select("row_key", F.explode(F.array_distinct(F.transform(_words(F.col("text")), F.lower))).alias("term"))
+
+
+def disclosing_terms(texts: DataFrame, holders: DataFrame) -> DataFrame:
+    """(term, elsewhere) of each term that discloses a value of ``holders``, the texts with values (row_key, text, values).
+
+    Over whole texts, a term's pointwise mutual information with the value must reach all but one bit of the value's own
+    information, and half of it at least.  A term's rarity in bits and its uses with the value are the evidence that this is
+    no chance: in a handful of texts any word looks rare.  ``elsewhere`` tells whether texts without values use it too.
+    """
+    rows = holders.select("row_key", F.explode("values").alias("value")).groupBy("row_key", "value").count()
+    # Values of the same texts get the same verdicts, so they are weighed as one.
+    mark = lambda seed: F.bit_xor(F.xxhash64(F.lit(seed), "row_key"))
+    groups = rows.groupBy("value").agg(F.struct(mark(0).alias("a"), mark(1).alias("b"), F.sum("count").alias("n")).alias("group"))
+    groups = rows.join(groups, "value").select("row_key", "group").distinct()
+    words = _terms(holders)
+    together = words.join(groups, "row_key").groupBy("group", "term").agg(F.count("*").alias("together"))
+    within = words.groupBy("term").agg(F.count("*").alias("within"))
+    uses = _terms(texts).groupBy("term").agg(F.count("*").alias("uses"))
+
+    total = F.lit(texts.count())
+    known, chance = F.col("together") / F.col("uses"), F.col("group.n") / total
+    told = (known >= F.greatest(F.lit(0.5), F.sqrt(chance))) & (known > chance) & (F.col("together") + F.log2(total / F.col("uses")) >= EVIDENCE)
+    counted = within.join(uses, "term").select("term", "uses", (F.col("uses") > F.col("within")).alias("elsewhere"))
+    return together.join(counted, "term").filter(told).select("term", "elsewhere").distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, text, spans) for each row of ``docs`` (doc_id, text): kind, start, end (exclusive), value of each span.
 
-    Kinds are email, ip, card and phone, and ``term`` for a word that discloses a value beside it.  A null text counts as
+    Kinds are email, ip, card and phone, and ``term`` for a word that discloses a value of some text.  A null text counts as
     empty and has no spans.  Repeated rows give repeated results; further columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), row_key("doc_id", "text").alias("row_key"))
     base = in_order([matches(F.col("text"), kind, rank, p) for rank, (kind, p) in enumerate(PATTERNS.items())])
     found = texts.withColumn("base", F.filter(base, _valid))
-    beside = stored(_terms(found.filter(F.size("base") > 0)))
-    told = beside.join(disclosing_terms(texts, beside), ["value", "term"], "left_semi")
-    span = F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", F.lit("term").alias("kind"), F.col("written").alias("value"))
-    told = told.groupBy("row_key").agg(F.collect_set(span).alias("told"))
-    spans = F.when(F.col("told").isNull(), F.col("base")).otherwise(in_order([F.col("base"), F.col("told")]))
+    values = F.array_distinct(F.transform("base", lambda s: F.xxhash64(s["value"])))
+    holders = stored(found.filter(F.size("base") > 0).select("row_key", "text", values.alias("values")))
+    terms = stored(disclosing_terms(texts, holders))
+
+    written = lambda rows: rows.select("row_key", F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
+    told = written(holders).join(terms, "term", "left_semi")
+    told = told.groupBy("row_key").agg(F.collect_set("word").alias("told"))
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join("told", "|"), F.lit(f")(?!{_LETTER})"))
+    apart = lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+    marked = F.filter(matches(F.col("text"), "term", len(PATTERNS), pattern), apart)
+    spans = F.when(F.col("told").isNull(), F.col("base")).otherwise(in_order([F.col("base"), marked]))
     return found.join(told, "row_key", "left").select("doc_id", "text", spans.alias("spans"))
 
 

@@ -11,11 +11,13 @@ SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 NO_SPANS = f"cast(array() as array<{SPAN}>)"
 
 
-def matches(text: Column, kind: str, rank: int, pattern: str) -> Column:
+def matches(text: Column, kind: str, rank: int, pattern: str | Column) -> Column:
     """The leftmost matches of the pattern that don't overlap, as spans in code points.
 
     The matches and the stretches between them make up the text, so their lengths give the places.
     """
+    pattern = F.lit(pattern)
+
     def place(parts: Column) -> Column:
         def add(done: Column, value: Column, i: Column) -> Column:
             start = done["at"] + F.length(F.get(parts["between"], i))
@@ -27,9 +29,9 @@ def matches(text: Column, kind: str, rank: int, pattern: str) -> Column:
         numbered = F.transform(parts["found"], lambda v, i: F.struct(v.alias("v"), i.alias("i")))
         return F.aggregate(numbered, begin, lambda done, x: add(done, x["v"], x["i"]), lambda done: done["spans"])
 
-    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between"))
+    parts = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between"))
     placed = F.element_at(F.transform(F.array(parts), place), 1)
-    return F.when(text.rlike(pattern), placed).otherwise(F.expr(NO_SPANS))
+    return F.when(F.rlike(text, pattern), placed).otherwise(F.expr(NO_SPANS))
 
 
 def in_order(parts: list[Column]) -> Column:

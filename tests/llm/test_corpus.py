@@ -121,11 +121,12 @@ def test_personal_data_and_disclosing_terms(spark):
     assert by_id(sanitised(docs(spark, f"a {mail} b")))[0]["text"] == "a [email] b"
 
 
-def test_a_rare_name_beside_one_address_is_marked(spark):
+def test_a_rare_name_is_marked_wherever_it_stands(spark):
     plain = [" ".join(random.Random(k).choices(words(0, 30).split(), k=60)) for k in range(40)]
     texts = [f"Lee {plain[0]} lee@example.org", f"{plain[1]} asked LEE, not Leeds", *plain[2:]]  # an invented person
     found = by_id(find_personal_data(docs(spark, *texts)))
     assert [s["value"] for s in found[0]["spans"]] == ["Lee", "lee@example.org"]
+    assert [(s["kind"], texts[1][s["start"] : s["end"]]) for s in found[1]["spans"]] == [("term", "LEE")]
     assert not any(found[k]["spans"] for k in range(2, 40))
 
 

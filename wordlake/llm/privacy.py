@@ -1,8 +1,8 @@
 """Personal data in texts, and the terms that give it away.
 
 Addresses and numbers are found by pattern.  A term discloses a value if, by the counts of the whole corpus, it leaves at
-most one bit of information about the value open: then whoever reads the term learns the value.  Such terms are marked in
-the texts that hold a value.
+most one bit of information about the value open: then whoever reads the term learns the value.  Every use of such a term is
+marked, in all texts.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     terms = stored(disclosing_terms(texts, holders))
 
     written = lambda rows: rows.select("row_key", F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
-    told = written(holders).join(terms, "term", "left_semi")
+    told = written(holders).join(terms, "term", "left_semi").union(written(texts).join(terms.filter("elsewhere"), "term", "left_semi"))
     told = told.groupBy("row_key").agg(F.collect_set("word").alias("told"))
     pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join("told", "|"), F.lit(f")(?!{_LETTER})"))
     apart = lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))

@@ -11,6 +11,7 @@ import pytest
 
 from tests.helpers import norm
 from wordlake.plans import uploads as UP
+from wordlake.plans.incremental import merge_current_traces
 from wordlake.sources import uploads as U
 
 INT = re.compile(r"^[+-]?[0-9]+$")
@@ -100,7 +101,7 @@ def test_error_report_law_and_coerce(spark, tiny):
 def test_strict_load_fails_without_writing(spark, tmp_path):
     up = make_uploads(spark, ODD_RECORDS)
     with pytest.raises(UP.MalformedUploadError):
-        UP.load_trace_uploads_from(spark, up, str(tmp_path / "wh"))
+        UP.strict_load(spark, up, str(tmp_path / "wh"))
     from wordlake.sources.tables import table_exists
 
     assert not table_exists(spark, str(tmp_path / "wh"), UP.BASE_TABLE) or UP.read_table(spark, str(tmp_path / "wh"), UP.BASE_TABLE).count() == 0
@@ -117,13 +118,13 @@ def test_quarantine_law(spark, tiny, tmp_path):
 
 def test_upsert_is_order_independent_and_idempotent(spark, tiny, tmp_path):
     up = spark.read.parquet(f"{tiny}/trace_uploads.parquet")
-    once = UP.merge_current_traces(spark, up, str(tmp_path / "a")).collect()
+    once = merge_current_traces(spark, up, str(tmp_path / "a")).collect()
     deliveries = sorted({(r[0], r[1]) for r in up.select("file_name", "upload_ts").distinct().collect()}, key=lambda x: x[1])
     wh = str(tmp_path / "b")
     for fn, ts in deliveries:
         one = up.where((up.file_name == fn) & (up.upload_ts == ts))
-        UP.merge_current_traces(spark, one, wh)
-    again = UP.merge_current_traces(spark, up, wh).collect()
+        merge_current_traces(spark, one, wh)
+    again = merge_current_traces(spark, up, wh).collect()
     # NaN recall values compare unequal as floats, so rows are compared normalised.
     assert Counter(tuple(norm(v) for v in r) for r in once) == Counter(tuple(norm(v) for v in r) for r in again)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordlake.functions import epoch_to_date, epoch_to_timestamp, guarded_ratio, part_of_day
-from wordlake.operators.ranking import ns_join
+from wordlake.operators.joins import ns_join
 
 LANG = "learning_language"
 

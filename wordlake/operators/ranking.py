@@ -6,21 +6,20 @@ alone is safe at scale.  Instead:
 
 1. collapse equal values to ``(group, value, cnt)`` (partial aggregation);
 2. cut each group's value range into order-preserving buckets and prefix-sum
-   the bucket totals (a window over at most ``#buckets`` rows per group);
-3. prefix-sum inside each ``(group, bucket)``;
+   the counts inside each ``(group, bucket)``;
+3. prefix-sum the bucket totals (a window over at most ``#buckets`` rows per group);
 
 which gives, for every distinct value, the number of rows strictly below it.
-Quantile ranks are then located bucket-first through broadcast tables whose
-size is ``#groups x #ranks``.
+Quantiles are then conditional aggregates over these ranked values.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordlake.operators.joins import ns_join
+
 # Values are clamped to +-VALUE_CLAMP before bucketing (order is kept; clamped
 # values merely share an edge bucket) and cut into BUCKETS_PER_UNIT per unit.
 BUCKETS_PER_UNIT = 4096
@@ -32,93 +31,53 @@ def _bucket(value: Column) -> Column:
     return F.floor(clamped * F.lit(float(BUCKETS_PER_UNIT)))
 
 
-def ns_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with NULL equal to NULL; the key columns appear once."""
-    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
-    out = left.join(renamed, cond, how)
-    return out.drop(*[f"_r_{k}" for k in keys])
+def _before(column: str, window) -> Column:
+    """Sum of ``column`` over the rows before the current one."""
+    return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def _prefix_tables(df: DataFrame, group_cols: list[str], value_col: str):
-    """Per-value table ``(group, _bucket, value, cnt, _lbefore)`` and per-bucket prefix table."""
-    vc = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .withColumn("_bucket", _bucket(F.col(value_col)))
-    )
-    buckets = vc.groupBy(*group_cols, "_bucket").agg(F.sum("cnt").alias("_bcnt"))
-    wg = Window.partitionBy(*group_cols).orderBy("_bucket")
-    buckets = buckets.select(
-        *group_cols,
-        "_bucket",
-        "_bcnt",
-        F.coalesce(F.sum("_bcnt").over(wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_bbefore"),
-        F.sum("_bcnt").over(Window.partitionBy(*group_cols)).alias("n"),
+def ranked_values(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """Distinct ``(group, value)`` with ``cnt`` rows and ``below`` rows strictly smaller.
+
+    ``n`` and ``mean`` are those of the group's rows.  NULL values are ignored; a
+    NULL group key is a group of its own.
+    """
+    counted = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("cnt"))
+    in_bucket = Window.partitionBy(*group_cols, "_bucket")
+    local = counted.withColumn("_bucket", _bucket(F.col(value_col))).withColumns(
+        {
+            "_below": _before("cnt", in_bucket.orderBy(value_col)),
+            "_rows": F.sum("cnt").over(in_bucket),
+            "_sum": F.sum(F.col("cnt") * F.col(value_col)).over(in_bucket),
+        }
     )
-    wb = Window.partitionBy(*group_cols, "_bucket").orderBy(value_col)
-    local = vc.select(
-        *group_cols,
-        "_bucket",
-        value_col,
-        "cnt",
-        F.coalesce(F.sum("cnt").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_lbefore"),
+    group = Window.partitionBy(*group_cols)
+    n = F.sum("_rows").over(group)
+    buckets = local.where("_below = 0").select(
+        *group_cols, "_bucket", _before("_rows", group.orderBy("_bucket")).alias("_before"),
+        n.alias("n"), (F.sum("_sum").over(group) / n).alias("mean"),
     )
-    return local, buckets
+    joined = ns_join(local.drop("_rows", "_sum"), buckets, group_cols + ["_bucket"])
+    return joined.select(*group_cols, value_col, "cnt", (F.col("_before") + F.col("_below")).alias("below"), "n", "mean")
 
 
-def ranked_values(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
-    """Distinct ``(group, value)`` with ``cnt`` rows, ``below`` rows strictly smaller, ``n`` rows in the group.
+def quantile(value_col: str, p: float) -> Column:
+    """Aggregate over one group's ranked values: its type-7 quantile (linear interpolation at rank ``(n-1)p``)."""
+    rank = (F.col("n") - 1) * F.lit(float(p))
+    low = F.floor(rank)
 
-    NULL values are ignored; a NULL group key is a group of its own.
-    """
-    local, buckets = _prefix_tables(df, group_cols, value_col)
-    joined = ns_join(local, buckets.drop("_bcnt"), group_cols + ["_bucket"])
-    return joined.select(
-        *group_cols, value_col, "cnt", (F.col("_bbefore") + F.col("_lbefore")).alias("below"), "n"
-    )
+    def at(wanted: Column) -> Column:
+        holds = (wanted >= F.col("below")) & (wanted < F.col("below") + F.col("cnt"))
+        return F.max(F.when(holds, F.col(value_col)))
 
+    lower = at(low)
+    return lower + F.max(rank - low) * (at(F.least(low + 1, F.col("n") - 1)) - lower)
 
-def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: dict[str, float]) -> DataFrame:
-    """Per group, type-7 quantiles (linear interpolation at rank ``(n-1)p``).
 
-    Returns ``group_cols + ['n'] + list(probs)``.
-    """
-    local, buckets = _prefix_tables(df, group_cols, value_col)
-    sizes = buckets.groupBy(*group_cols).agg(F.max("n").alias("n"))
-    # Wanted ranks: floor(h) and floor(h)+1 (capped at n-1) for h = (n-1)p.
-    def lo_hi(p: float):
-        h = (F.col("n") - 1) * F.lit(float(p))
-        lo = F.floor(h)
-        return h, lo, F.least(lo + 1, F.col("n") - 1)
-
-    ranks = reduce(
-        DataFrame.unionByName,
-        [sizes.select(*group_cols, k.alias("_k")) for p in probs.values() for k in lo_hi(p)[1:]],
-    ).distinct()
-    # Bucket holding each wanted rank (ranks: #groups x 2#probs rows, broadcast).
-    in_bucket = ns_join(buckets, F.broadcast(ranks), group_cols).where(
-        (F.col("_k") >= F.col("_bbefore")) & (F.col("_k") < F.col("_bbefore") + F.col("_bcnt"))
-    ).select(*group_cols, "_bucket", "_bbefore", "_k")
-    # Value holding each wanted rank inside that bucket.
-    hits = (
-        ns_join(local, F.broadcast(in_bucket), group_cols + ["_bucket"])
-        .where(
-            (F.col("_k") >= F.col("_bbefore") + F.col("_lbefore"))
-            & (F.col("_k") < F.col("_bbefore") + F.col("_lbefore") + F.col("cnt"))
-        )
-        .select(*group_cols, "_k", F.col(value_col).alias("_v"))
-    )
-    # At most 2#probs (rank, value) pairs per group, gathered into one map.
-    found = hits.groupBy(*group_cols).agg(F.map_from_entries(F.collect_list(F.struct("_k", "_v"))).alias("_m"))
-    out = ns_join(sizes, found, group_cols)
-    cols = []
-    for name, p in probs.items():
-        h, lo, hi = lo_hi(p)
-        vlo, vhi = F.element_at("_m", lo), F.element_at("_m", hi)
-        cols.append((vlo + (h - lo) * (vhi - vlo)).alias(name))
-    return out.select(*group_cols, "n", *cols)
+def deviation(value_col: str) -> Column:
+    """Aggregate over one group's ranked values: their sample standard deviation, NULL for a single row."""
+    squares = F.sum(F.col("cnt") * F.pow(F.col(value_col) - F.col("mean"), F.lit(2.0)))
+    return F.sqrt(squares / F.nullif(F.max("n") - 1, F.lit(0)))
 
 
 def percent_rank_values(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:

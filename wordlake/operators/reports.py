@@ -13,8 +13,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordlake.functions import date_label, percent_label, rate_label, thousands_label
-from wordlake.operators.ranking import exact_quantiles, ns_join, percent_rank_values
+from wordlake.functions import date_label, null_if_zero, percent_label, rate_label, thousands_label
+from wordlake.operators.joins import ns_join
+from wordlake.operators.ranking import deviation, percent_rank_values, quantile, ranked_values
 
 LANG = "learning_language"
 QUARTILES = {"q1_acc": 0.25, "median_acc": 0.5, "q3_acc": 0.75}
@@ -58,21 +59,19 @@ def accuracy_samples(pairs: DataFrame) -> DataFrame:
 
 def accuracy_summary(samples: DataFrame) -> DataFrame:
     """Five-number summary per language with type-7 quartiles."""
-    q = exact_quantiles(samples, [LANG], "overall_accuracy", QUARTILES)
-    mm = samples.groupBy(LANG).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.min("overall_accuracy").alias("min_acc"),
-        F.max("overall_accuracy").alias("max_acc"),
-    )
-    return ns_join(mm, F.broadcast(q.drop("n")), [LANG], "left").select(
-        LANG, "samples", "min_acc", "q1_acc", "median_acc", "q3_acc", "max_acc"
+    value = "overall_accuracy"
+    return ranked_values(samples, [LANG], value).groupBy(LANG).agg(
+        F.max("n").alias("samples"),
+        F.min(value).alias("min_acc"),
+        *[quantile(value, p).alias(name) for name, p in QUARTILES.items()],
+        F.max(value).alias("max_acc"),
     )
 
 
 def median_accuracy(samples: DataFrame) -> DataFrame:
     """Exact median per named language (the NULL name is left out)."""
     named = samples.where(F.col(LANG).isNotNull())
-    return exact_quantiles(named, [LANG], "overall_accuracy", {"median_acc": 0.5}).select(LANG, "median_acc")
+    return ranked_values(named, [LANG], "overall_accuracy").groupBy(LANG).agg(quantile("overall_accuracy", 0.5).alias("median_acc"))
 
 
 def languages_by_median(medians: DataFrame) -> DataFrame:
@@ -86,11 +85,12 @@ def density_bandwidths(samples: DataFrame) -> DataFrame:
     s = min(sample sd, IQR / 1.34); when that is 0 or undefined, the first
     non-zero of sd, |q1| and 1.
     """
-    q = exact_quantiles(samples, [LANG], "overall_accuracy", {"q1": 0.25, "q3": 0.75})
-    sd = samples.groupBy(LANG).agg(F.stddev_samp("overall_accuracy").alias("sd"))
-    st = ns_join(q, sd, [LANG])
+    value = "overall_accuracy"
+    st = ranked_values(samples, [LANG], value).groupBy(LANG).agg(
+        F.max("n").alias("n"), quantile(value, 0.25).alias("q1"), quantile(value, 0.75).alias("q3"), deviation(value).alias("sd")
+    )
     s = F.least(F.col("sd"), (F.col("q3") - F.col("q1")) / F.lit(1.34))
-    s = F.when(s.isNull() | (s == 0), F.coalesce(F.nullif(F.col("sd"), F.lit(0.0)), F.nullif(F.abs("q1"), F.lit(0.0)), F.lit(1.0))).otherwise(s)
+    s = F.coalesce(null_if_zero(s), null_if_zero("sd"), null_if_zero(F.abs("q1")), F.lit(1.0))
     return st.select(LANG, "n", (F.lit(1.06) * s * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("bandwidth"))
 
 

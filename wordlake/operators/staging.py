@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordlake.functions import epoch_to_date, epoch_to_timestamp, row_uuid
-from wordlake.operators.joins import bounded_broadcast
 from wordlake.schemas import BASE_TRACE_NAMES, RAW_TRACE_NAMES
 
 DEFAULT_FILE_NAME = "practice_traces.csv"
@@ -49,9 +48,9 @@ def name_languages(staged: DataFrame, lookup: DataFrame) -> DataFrame:
 
     A code without a name (or a NULL code) keeps its row with a NULL name.  The
     original code is kept as ``learning_language_cd`` for jobs that need it.
-    The lookup is tiny and broadcast behind a row-count check.
+    Spark broadcasts the lookup when its stored size allows it.
     """
-    lk = bounded_broadcast(lookup.select("language_cd", "language_desc"))
+    lk = lookup.select("language_cd", "language_desc")
     joined = staged.join(lk, staged["learning_language"] == lk["language_cd"], "left")
     return joined.select(
         *[F.col(c) for c in staged.columns if c != "learning_language"],

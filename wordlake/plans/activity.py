@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordlake.operators import activity as A
 from wordlake.operators import lexemes as L
-from wordlake.operators.staging import with_event_time
 from wordlake.plans.inputs import named_cohort, raw_traces
 
 
@@ -60,7 +59,3 @@ def hardest_lexemes_top20(spark: SparkSession, tables_dir: str, k: int = 20, min
 
 def forgetting_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.forgetting_curve(raw_traces(spark, tables_dir))
-
-
-def traces_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_event_time(raw_traces(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordlake.operators import marts as M
@@ -24,8 +24,10 @@ MART_TABLES = ["daily_language_activity", "user_learning_language", "user_summar
 REPORT_TABLES = ["language_share", "accuracy_summary", "accuracy_density", "practice_trend"]
 
 
-def write_base_rows(spark: SparkSession, raw: DataFrame, warehouse: str, file_name: str = DEFAULT_FILE_NAME) -> str:
-    """Full refresh of the base table from 12-column trace rows.
+def write_base_rows(
+    spark: SparkSession, raw: DataFrame, warehouse: str, file_name: str | Column = DEFAULT_FILE_NAME, extra: tuple[str, ...] = ()
+) -> str:
+    """Full refresh of the base table from 12-column trace rows, keeping any ``extra`` columns in front.
 
     Rows are range-partitioned on (event_dt, learning_language, ui_language) and a
     hash of the row, so a very large day or language pair is split over several
@@ -36,13 +38,10 @@ def write_base_rows(spark: SparkSession, raw: DataFrame, warehouse: str, file_na
     ensure_table(spark, warehouse, BASE_TABLE, BASE_TRACE_SCHEMA, partition_by=["event_dt"])
     keys = ["event_dt", "learning_language", "ui_language"]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    timed = with_event_time(raw.select(*RAW_TRACE_NAMES)).repartitionByRange(n, *keys, F.xxhash64(*RAW_TRACE_NAMES))
+    named = raw.select(*extra, F.lit(file_name).alias("filename"), *RAW_TRACE_NAMES)
+    timed = with_event_time(named).repartitionByRange(n, *keys, F.xxhash64(*named.columns))
     base = timed.sortWithinPartitions(*keys).select(
-        row_uuid().alias("unique_row_id"),
-        F.lit(file_name).alias("filename"),
-        *RAW_TRACE_NAMES,
-        "event_ts",
-        "event_dt",
+        *extra, row_uuid().alias("unique_row_id"), "filename", *RAW_TRACE_NAMES, "event_ts", "event_dt"
     )
     return write_table(base, warehouse, BASE_TABLE, partition_by=["event_dt"])
 

@@ -424,3 +424,12 @@ SELECT p_recall, timestamp, delta, nullif(user_id, '') AS user_id, nullif(learni
        nullif(ui_language, '') AS ui_language, nullif(lexeme_id, '') AS lexeme_id,
        nullif(lexeme_string, '') AS lexeme_string, history_seen, history_correct, session_seen, session_correct
 FROM practice_traces"""
+
+# The default query of mart_sql, over the marts computed from the raw tables.
+LANGUAGE_AUDIENCE_SQL = _PAIRS + """
+SELECT p.learning_language, count(p.user_id) AS learners,
+       count(p.user_id) FILTER (u.cnt_learning_languages = 1) AS single_language_learners,
+       (SELECT CAST(sum(practices_completed) AS BIGINT) FROM daily d
+        WHERE d.learning_language = p.learning_language) AS practices
+FROM pairs p LEFT JOIN users_sum u ON p.user_id = u.user_id
+WHERE p.learning_language IS NOT NULL GROUP BY p.learning_language"""

@@ -1,20 +1,17 @@
-"""Delivered trace files: strict load, quarantine, reports and per-file upsert."""
+"""Delivered trace files: strict load, quarantine and reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordlake.functions import epoch_to_date
+from wordlake.plans.loads import BASE_TABLE, write_base_rows
 from wordlake.plans.runs import resolve_warehouse
-from wordlake.schemas import BASE_TRACE_SCHEMA, UPLOAD_TRACE_NAMES
-from wordlake.sinks.tables import ensure_table, write_table
+from wordlake.sinks.tables import write_table
 from wordlake.sources import uploads as U
-from wordlake.sources.tables import read_input, read_table, table_exists
+from wordlake.sources.tables import read_input, read_table
 
-BASE_TABLE = "practice_traces_base"
 QUARANTINE_TABLE = "upload_quarantine"
-CURRENT_TABLE = "current_traces"
 
 
 class MalformedUploadError(RuntimeError):
@@ -25,15 +22,6 @@ def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_input(spark, tables_dir, "trace_uploads")
 
 
-def _write_base(spark: SparkSession, rows: DataFrame, warehouse: str) -> str:
-    ensure_table(spark, warehouse, BASE_TABLE, BASE_TRACE_SCHEMA, partition_by=["event_dt"])
-    keys = ["event_dt", "learning_language", "ui_language"]
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    timed = rows.withColumn("event_dt", epoch_to_date("timestamp"))
-    ordered = timed.repartitionByRange(n, *keys, F.xxhash64(*timed.columns)).sortWithinPartitions(*keys)
-    return write_table(U.to_base_rows(ordered), warehouse, BASE_TABLE, partition_by=["event_dt"])
-
-
 def strict_load(spark: SparkSession, uploads: DataFrame, warehouse: str) -> DataFrame:
     """Load every delivery into the base table, or fail without writing when any record is malformed."""
     judged = U.judge_records(uploads).persist()
@@ -42,14 +30,16 @@ def strict_load(spark: SparkSession, uploads: DataFrame, warehouse: str) -> Data
         if first_bad:
             b = first_bad[0]
             raise MalformedUploadError(f"malformed record {b['record_no']} of {b['file_name']}: {b['reason']}")
-        _write_base(spark, U.valid_records(judged), warehouse)
+        write_base_rows(spark, U.valid_records(judged), warehouse, U.delivery_filename("file_name"))
     finally:
         judged.unpersist()
     return read_table(spark, warehouse, BASE_TABLE)
 
 
-def load_trace_uploads_from(spark: SparkSession, uploads: DataFrame, warehouse: str | None = None) -> DataFrame:
-    return strict_load(spark, uploads, resolve_warehouse(spark, warehouse, "load_trace_uploads"))
+def load_trace_uploads(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Strict load of the files whose sender checks them first."""
+    wh = resolve_warehouse(spark, warehouse, "load_trace_uploads")
+    return strict_load(spark, read_input(spark, tables_dir, "checked_uploads"), wh)
 
 
 def quarantine_load(spark: SparkSession, uploads: DataFrame, warehouse: str) -> DataFrame:
@@ -57,7 +47,7 @@ def quarantine_load(spark: SparkSession, uploads: DataFrame, warehouse: str) ->
     judged = U.judge_records(uploads).persist()
     try:
         write_table(U.quarantined_records(judged), warehouse, QUARANTINE_TABLE)
-        _write_base(spark, U.valid_records(judged), warehouse)
+        write_base_rows(spark, U.valid_records(judged), warehouse, U.delivery_filename("file_name"))
     finally:
         judged.unpersist()
     return read_table(spark, warehouse, BASE_TABLE)
@@ -80,31 +70,3 @@ def coerce_upload_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_trace_report(spark: SparkSession, tables_dir: str, lateness_hours: int = 48) -> DataFrame:
     up = _uploads(spark, tables_dir)
     return U.late_records(U.valid_records(U.judge_records(up)), up, lateness_hours * 3600)
-
-
-def merge_current_traces(spark: SparkSession, uploads: DataFrame, warehouse: str) -> DataFrame:
-    """Merge deliveries into the current-traces table, keyed by file.
-
-    A file's rows come from its latest delivery only (largest upload_ts among the
-    stored rows and the new batch), so applying deliveries one by one, in
-    batches or all at once, or applying one again, ends in the same table.
-    Malformed records go to the quarantine table.
-    """
-    judged = U.judge_records(uploads)
-    write_table(U.quarantined_records(judged), warehouse, QUARANTINE_TABLE)
-    incoming = U.latest_deliveries(U.valid_records(judged), uploads).select(*UPLOAD_TRACE_NAMES)
-    if table_exists(spark, warehouse, CURRENT_TABLE):
-        combined = read_table(spark, warehouse, CURRENT_TABLE).select(*UPLOAD_TRACE_NAMES).unionByName(incoming)
-    else:
-        combined = incoming
-    latest = combined.groupBy("file_name").agg(F.max("upload_ts").alias("upload_ts"))
-    current = combined.join(latest, ["file_name", "upload_ts"], "left_semi").dropDuplicates(
-        ["file_name", "upload_ts", "record_no"]
-    )
-    write_table(current, warehouse, CURRENT_TABLE, repartition_by=["file_name"])
-    return read_table(spark, warehouse, CURRENT_TABLE).select(*UPLOAD_TRACE_NAMES)
-
-
-def upsert_uploads_by_file(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    wh = resolve_warehouse(spark, warehouse, "upsert_uploads_by_file")
-    return merge_current_traces(spark, _uploads(spark, tables_dir), wh)

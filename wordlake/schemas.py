@@ -32,9 +32,6 @@ LANGUAGE_CODES_SCHEMA = T.StructType(
     [T.StructField("language_cd", T.StringType(), True), T.StructField("language_desc", T.StringType(), True)]
 )
 
-# Trace rows carried with their delivery identity (upload loads and merges).
-UPLOAD_TRACE_NAMES = ["file_name", "upload_ts", "record_no"] + RAW_TRACE_NAMES
-
 # Column order of the three marts.
 DAILY_ACTIVITY_COLUMNS = [
     "event_dt", "learning_language", "practices_completed", "active_users", "unique_lexeme_practiced",

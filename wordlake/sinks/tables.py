@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wordlake.sources import fs
+from wordlake.sources.tables import latest_snapshot, schema_path
 
 
 def new_snapshot_name() -> str:
@@ -37,7 +38,10 @@ def write_table(
     group, few files per partition); ``sort_within`` orders rows inside each
     file so Parquet min/max statistics cluster on those columns.
     """
-    path = f"{root}/{name}/{new_snapshot_name()}"
+    spark, snapshot = df.sparkSession, new_snapshot_name()
+    path = f"{root}/{name}/{snapshot}"
+    # Partitioned files of a table without rows hold no schema, so it is stored beside them.
+    fs.write_text(spark, schema_path(path), df.schema.json())
     out = df
     if repartition_by:
         out = out.repartition(*repartition_by)
@@ -52,8 +56,6 @@ def write_table(
 
 def ensure_table(spark: SparkSession, root: str, name: str, schema, partition_by: list[str] | None = None) -> None:
     """Create the namespace and an empty typed table if the table has no snapshot yet."""
-    from wordlake.sources.tables import latest_snapshot
-
     fs.mkdirs(spark, root)
     if latest_snapshot(spark, f"{root}/{name}") is None:
         write_table(spark.createDataFrame([], schema), root, name, partition_by=partition_by)

@@ -1,8 +1,9 @@
-"""Trace CSV files: read with the fixed schema, write with full quoting rules."""
+"""Trace CSV files: read with the fixed schema, write with the same quoting rules."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordlake.schemas import RAW_TRACE_SCHEMA
 
@@ -18,16 +19,8 @@ READ_OPTIONS = {
     "enforceSchema": "true",
 }
 
-# Write options: header line, fields with a comma, quote, line break or edge
-# space quoted with inner quotes doubled, values never trimmed, NULL empty.
-WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-}
+# Spark's CSV writer cannot quote a field for its edge spaces alone, so fields are quoted by an expression.
+NEEDS_QUOTES = r'^\s|\s$|[,"\r\n]'
 
 
 def read_trace_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -36,8 +29,19 @@ def read_trace_csv(spark: SparkSession, path: str, multi_line: bool = True) -> D
     return spark.read.schema(RAW_TRACE_SCHEMA).options(**opts).csv(path)
 
 
+def csv_field(value: Column) -> Column:
+    """A text as one CSV field: quoted if it holds a comma, quote, line break or edge space; NULL is an empty field."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(value.rlike(NEEDS_QUOTES), quoted).otherwise(value), F.lit(""))
+
+
 def write_trace_csv(df: DataFrame, path: str, compression: str | None = None, mode: str = "errorifexists") -> None:
-    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    """The columns as CSV text, values untrimmed, each file starting with the header line."""
+    line = F.concat_ws(",", *[csv_field(F.col(name).cast("string")) for name in df.columns])
+    # The id counts from zero in the lower 33 bits within each task, and each task writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    header = F.when(first, F.lit(",".join(df.columns) + "\n")).otherwise(F.lit(""))
+    writer = df.select(F.concat(header, line).alias("value")).write.mode(mode).option("maxRecordsPerFile", 0)
     if compression:
         writer = writer.option("compression", compression)
-    writer.csv(path)
+    writer.text(path)

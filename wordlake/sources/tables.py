@@ -6,7 +6,10 @@ takes the newest snapshot whose write committed (it holds ``_SUCCESS``).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from wordlake.sources import fs
 
@@ -16,6 +19,18 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def schema_path(snapshot: str) -> str:
+    """Where the schema of a snapshot is stored: beside its folder, under a name that no reader takes for data."""
+    table, name = snapshot.rsplit("/", 1)
+    return f"{table}/_schemas/{name}.json"
+
+
+def read_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
+    """One snapshot with the columns and types it was written with, even if it holds no rows."""
+    schema = T.StructType.fromJson(json.loads(fs.read_text(spark, schema_path(snapshot))))
+    return spark.read.schema(schema).option("basePath", snapshot).parquet(snapshot)
+
+
 def latest_snapshot(spark: SparkSession, table_path: str) -> str | None:
     """Path of the newest committed snapshot of a stored table, or None."""
     names = [n for n in fs.list_names(spark, table_path) if n.startswith("v=")]
@@ -35,4 +50,4 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     snap = latest_snapshot(spark, f"{root}/{name}")
     if snap is None:
         raise FileNotFoundError(f"table {name!r} has no committed snapshot under {root}")
-    return spark.read.option("basePath", snap).parquet(snap)
+    return read_snapshot(spark, snap)

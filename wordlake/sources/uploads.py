@@ -52,11 +52,10 @@ def split_records(uploads: DataFrame) -> DataFrame:
 
 
 def _typed_fields(fields: Column) -> tuple[list[Column], Column]:
-    """Typed values of the 12 fields and a flag that every non-empty field is valid."""
+    """Typed values of the 12 unquoted fields and a flag that every non-empty field is valid."""
     values, checks = [], []
     for i, (name, dtype) in enumerate(RAW_TRACE_COLUMNS):
-        raw = F.try_element_at(fields, F.lit(i + 1))
-        text = _unquote_value(raw)
+        text = F.try_element_at(fields, F.lit(i + 1))
         t = F.trim(text)
         if isinstance(dtype, T.LongType):
             typed = F.when(t.rlike(_INT_RE), t.try_cast("bigint"))
@@ -86,11 +85,14 @@ def judge_records(uploads: DataFrame) -> DataFrame:
     not split into exactly 12 fields, else ``'bad_value'`` when a non-empty field
     is not a valid value of its column type (a repeated header is one).
     """
-    parsed = split_records(uploads)
-    values, all_ok = _typed_fields(F.col("_fields"))
-    n = F.size("_fields")
+    split = split_records(uploads)
+    # Generated rows are computed once; a plain column would be repeated in every value, check and filter below.
+    texts = F.struct(F.transform("_fields", _unquote_value).alias("_texts"), F.col("_well_formed").alias("_formed"))
+    parsed = split.select("file_name", "upload_ts", "record_no", "record", F.inline(F.array(texts)))
+    values, all_ok = _typed_fields(F.col("_texts"))
+    n = F.size("_texts")
     reason = (
-        F.when(~F.col("_well_formed") | (n != N_FIELDS), F.lit("field_count"))
+        F.when(~F.col("_formed") | (n != N_FIELDS), F.lit("field_count"))
         .when(~all_ok, F.lit("bad_value"))
     )
     return parsed.select("file_name", "upload_ts", "record_no", "record", *values, reason.alias("reason"))

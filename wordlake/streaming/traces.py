@@ -8,9 +8,8 @@ gives the same final tables:
 
 * aggregates that must stay exact across batches and absorb late rows without
   a watermark (daily mart, hourly windows, sessions) keep their input rows per
-  micro-batch in a partitioned state table and recompute only the touched
-  partitions (``wordlake.sinks.recompute``); a replayed batch replaces its own
-  first attempt;
+  micro-batch and compute only the results that a batch touches
+  (``wordlake.sinks.sources``); a replayed batch counts once;
 * deduplication uses Spark's own streaming ``dropDuplicates`` state and an
   exactly-once file sink.
 """
@@ -22,10 +21,9 @@ from pyspark.sql import functions as F
 
 from wordlake.functions import epoch_to_date, epoch_to_timestamp
 from wordlake.operators import activity as A
-from wordlake.operators import marts as M
-from wordlake.operators.staging import name_languages, stage_traces, with_event_time
-from wordlake.schemas import RAW_TRACE_NAMES, RAW_TRACE_SCHEMA
-from wordlake.sinks.recompute import apply_sources, read_result
+from wordlake.schemas import DAILY_ACTIVITY_COLUMNS, RAW_TRACE_NAMES, RAW_TRACE_SCHEMA
+from wordlake.plans.incremental import daily_activity_table, daily_source_rows
+from wordlake.sinks.sources import TAGS, DerivedTable
 
 USER_BUCKETS = 64
 
@@ -46,7 +44,11 @@ def _run(stream: DataFrame, checkpoint: str, handle, available_now: bool = True)
 
 
 def _tag(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumns({"_source": F.lit(f"batch-{batch_id:012d}"), "_version": F.lit(batch_id).cast("long")})
+    return df.withColumns({"_source": F.lit(f"batch-{batch_id:012d}"), "_version": F.lit(0).cast("long")})
+
+
+def _source(spark: SparkSession, batch_id: int) -> DataFrame:
+    return _tag(spark.range(1), batch_id).select(*TAGS)
 
 
 def daily_activity_stream(
@@ -54,19 +56,17 @@ def daily_activity_stream(
 ) -> DataFrame:
     """Keep the daily mart current from the trace stream; returns the mart after the run."""
 
+    table = daily_activity_table(spark, f"{state_root}/daily")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        named = name_languages(stage_traces(with_event_time(batch)), lookup)
-        rows = _tag(named.select("event_dt", "learning_language", "user_id", "lexeme_id"), batch_id)
-        apply_sources(spark, f"{state_root}/daily", rows, "event_dt", M.daily_language_activity)
+        table.apply(daily_source_rows(_tag(batch, batch_id), lookup), _source(spark, batch_id))
 
     _run(read_trace_stream(spark, source_dir, files_per_batch), f"{state_root}/checkpoints/daily", handle)
-    return read_result(spark, f"{state_root}/daily").select(
-        "event_dt", "learning_language", "practices_completed", "active_users", "unique_lexeme_practiced"
-    )
+    return table.read().select(*DAILY_ACTIVITY_COLUMNS)
 
 
 def _hourly(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("_day", "window_start", "learning_language").agg(
+    return rows.groupBy("window_start", "learning_language").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users")
     )
 
@@ -75,6 +75,7 @@ def hourly_activity_stream(
     spark: SparkSession, source_dir: str, state_root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One-hour event-time windows per raw language code: rows and distinct learners."""
+    table = DerivedTable(spark, f"{state_root}/hourly", ["window_start"], "_day", _hourly)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         timed = batch.where(F.col("timestamp").isNotNull())
@@ -85,11 +86,10 @@ def hourly_activity_stream(
             "learning_language",
             "user_id",
         )
-        apply_sources(spark, f"{state_root}/hourly", _tag(rows, batch_id), "_day", _hourly)
+        table.apply(_tag(rows, batch_id), _source(spark, batch_id))
 
     _run(read_trace_stream(spark, source_dir, files_per_batch), f"{state_root}/checkpoints/hourly", handle)
-    res = read_result(spark, f"{state_root}/hourly")
-    return res.select(
+    return table.read().select(
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "learning_language",
@@ -103,31 +103,26 @@ def session_windows_stream(
 ) -> DataFrame:
     """Learner sessions (``gap`` seconds of inactivity) kept exact as late rows arrive.
 
-    Lesson counts are stored per user bucket; a batch recomputes the sessions
-    of the buckets it touches, so a late lesson that bridges two sessions
-    merges them.
+    Lesson counts are stored per user; a batch recomputes the sessions of the
+    users it touches, so a late lesson that bridges two sessions merges them.
     """
+    table = DerivedTable(spark, f"{state_root}/sessions", ["user_id"], "_bucket", lambda rows: _sessions_gap(rows, gap))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
         lessons = rows.groupBy("user_id", "timestamp", "learning_language").agg(F.count(F.lit(1)).alias("_w"))
         lessons = lessons.withColumn("_bucket", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)))
-        apply_sources(
-            spark, f"{state_root}/sessions", _tag(lessons, batch_id), "_bucket",
-            lambda r: _sessions_gap(r, gap),
-        )
+        table.apply(_tag(lessons, batch_id), _source(spark, batch_id))
 
     _run(read_trace_stream(spark, source_dir, files_per_batch), f"{state_root}/checkpoints/sessions", handle)
-    return read_result(spark, f"{state_root}/sessions").select(
+    return table.read().select(
         "user_id", "session_start", "session_end", "lessons", "word_rows", "languages"
     )
 
 
 def _sessions_gap(rows: DataFrame, gap: int) -> DataFrame:
-    per_lang = rows.groupBy("_bucket", "user_id", "timestamp", "learning_language").agg(F.sum("_w").alias("_w"))
-    return A.sessions_from_lessons(per_lang, gap).withColumn(
-        "_bucket", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS))
-    )
+    per_lang = rows.groupBy("user_id", "timestamp", "learning_language").agg(F.sum("_w").alias("_w"))
+    return A.sessions_from_lessons(per_lang, gap)
 
 
 def dedup_stream(spark: SparkSession, source_dir: str, state_root: str, files_per_batch: int | None = None) -> DataFrame:

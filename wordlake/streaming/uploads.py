@@ -4,47 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from wordlake.schemas import RAW_TRACE_SCHEMA
+from wordlake.sinks.sources import SourceStore
 from wordlake.sources import uploads as U
 
 UPLOAD_SCHEMA = "file_name string, upload_ts timestamp, record_no bigint, record string"
+_TAG_SCHEMA = "_source string, _version bigint"
+VALID_SCHEMA = T.StructType(
+    T.StructType.fromDDL("file_name string, upload_ts timestamp, record_no bigint").fields
+    + RAW_TRACE_SCHEMA.fields
+    + T.StructType.fromDDL(_TAG_SCHEMA).fields
+)
 
 
 def upload_ingest_stream(
     spark: SparkSession, source_dir: str, state_root: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Judge each record as it arrives (records are independent, so a delivery may
-    span batches).  Each micro-batch writes its valid rows and its quarantined
-    records into its own ``_batch`` partition with dynamic overwrite, so a
-    batch replayed after a restart replaces its first attempt exactly.
-    Returns the valid rows written so far."""
+    """Judge each record as it arrives (records are independent, so a delivery may span batches).
+
+    Each micro-batch appends its valid rows and its malformed records together;
+    a batch replayed after a restart counts once.  Returns the valid rows so far.
+    """
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
-    valid_path, quarantine_path = f"{state_root}/ingest/valid", f"{state_root}/ingest/quarantine"
+    store = SourceStore(spark, f"{state_root}/ingest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = U.judge_records(batch).withColumn("_batch", F.lit(batch_id).cast("long")).persist()
+        tags = {"_source": F.lit(f"batch-{batch_id:012d}"), "_version": F.lit(0).cast("long")}
+        attempt = store.begin(spark.range(1).withColumns(tags))
+        if attempt is None:
+            return
+        judged = U.judge_records(batch).persist()
         try:
-            for df, path in [
-                (U.valid_records(judged).withColumn("_batch", F.lit(batch_id).cast("long")), valid_path),
-                (U.quarantined_records(judged).withColumn("_batch", F.lit(batch_id).cast("long")), quarantine_path),
-            ]:
-                (
-                    df.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("_batch")
-                    .parquet(path)
-                )
+            attempt.write("valid", U.valid_records(judged).withColumns(tags))
+            attempt.write("quarantine", U.quarantined_records(judged).withColumns(tags))
         finally:
             judged.unpersist()
+        attempt.complete()
 
     query = (
-        stream.writeStream.option("checkpointLocation", f"{state_root}/checkpoints/ingest")
+        reader.parquet(source_dir)
+        .writeStream.option("checkpointLocation", f"{state_root}/checkpoints/ingest")
         .foreachBatch(handle)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(valid_path).drop("_batch")
+    return store.live("valid", VALID_SCHEMA).drop("_source", "_version")

@@ -18,6 +18,7 @@ from wordlake.llm.secrets import find_secrets
 from wordlake.llm.shards import shards
 from wordlake.llm.spans import count_of, written
 from wordlake.llm.tokens import token_digests
+from wordlake.llm.toxicity import toxicity_scores
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,6 +45,12 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", "held_out", "score", "predicted")
 
 
+def document_toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    scores = toxicity_scores(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels"))
+    return scores.select("doc_id", "held_out", "score", "predicted")
+
+
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number and hash of each document's tokens, and the hash of the text they decode to."""
     return token_digests(table(spark, folder, "documents"), vocabulary_file())

@@ -22,17 +22,19 @@ def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_input(spark, tables_dir, "trace_uploads")
 
 
+def strict_records(uploads: DataFrame) -> DataFrame:
+    """The typed data records of deliveries that may hold no malformed one; raises if they do."""
+    judged = U.judge_records(uploads)
+    first_bad = judged.where(F.col("reason").isNotNull()).select("file_name", "record_no", "reason").limit(1).collect()
+    if first_bad:
+        b = first_bad[0]
+        raise MalformedUploadError(f"malformed record {b['record_no']} of {b['file_name']}: {b['reason']}")
+    return U.valid_records(judged)
+
+
 def strict_load(spark: SparkSession, uploads: DataFrame, warehouse: str) -> DataFrame:
     """Load every delivery into the base table, or fail without writing when any record is malformed."""
-    judged = U.judge_records(uploads).persist()
-    try:
-        first_bad = judged.where(F.col("reason").isNotNull()).select("file_name", "record_no", "reason").limit(1).collect()
-        if first_bad:
-            b = first_bad[0]
-            raise MalformedUploadError(f"malformed record {b['record_no']} of {b['file_name']}: {b['reason']}")
-        write_base_rows(spark, U.valid_records(judged), warehouse, U.delivery_filename("file_name"))
-    finally:
-        judged.unpersist()
+    write_base_rows(spark, strict_records(uploads), warehouse, U.delivery_filename("file_name"))
     return read_table(spark, warehouse, BASE_TABLE)
 
 

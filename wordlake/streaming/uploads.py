@@ -11,12 +11,11 @@ from wordlake.sinks.sources import SourceStore
 from wordlake.sources import uploads as U
 
 UPLOAD_SCHEMA = "file_name string, upload_ts timestamp, record_no bigint, record string"
-_TAG_SCHEMA = "_source string, _version bigint"
-VALID_SCHEMA = T.StructType(
-    T.StructType.fromDDL("file_name string, upload_ts timestamp, record_no bigint").fields
-    + RAW_TRACE_SCHEMA.fields
-    + T.StructType.fromDDL(_TAG_SCHEMA).fields
-)
+
+
+def _valid_schema() -> T.StructType:
+    delivery, tags = T.StructType.fromDDL("file_name string, upload_ts timestamp, record_no bigint"), T.StructType.fromDDL("_source string, _version bigint")
+    return T.StructType(delivery.fields + RAW_TRACE_SCHEMA.fields + tags.fields)
 
 
 def upload_ingest_stream(
@@ -53,4 +52,4 @@ def upload_ingest_stream(
         .start()
     )
     query.awaitTermination()
-    return store.live("valid", VALID_SCHEMA).drop("_source", "_version")
+    return store.live("valid", _valid_schema()).drop("_source", "_version")

@@ -433,3 +433,78 @@ SELECT p.learning_language, count(p.user_id) AS learners,
         WHERE d.learning_language = p.learning_language) AS practices
 FROM pairs p LEFT JOIN users_sum u ON p.user_id = u.user_id
 WHERE p.learning_language IS NOT NULL GROUP BY p.learning_language"""
+
+GROWTH_ACCOUNTING_SQL = """
+WITH days AS (
+  SELECT DISTINCT user_id, DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS d
+  FROM practice_traces WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
+),
+calendar AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS event_dt FROM days),
+firsts AS (SELECT user_id, min(d) AS first FROM days GROUP BY user_id)
+SELECT event_dt,
+  (SELECT count(*) FROM days WHERE d = event_dt) AS active_users,
+  (SELECT count(*) FROM firsts WHERE first = event_dt) AS new_users,
+  (SELECT count(*) FROM days a JOIN days b ON a.user_id = b.user_id AND b.d = a.d - 1 WHERE a.d = event_dt) AS continuing_users,
+  (SELECT count(*) FROM days a JOIN firsts f ON a.user_id = f.user_id AND f.first < a.d
+   WHERE a.d = event_dt AND NOT EXISTS (SELECT 1 FROM days b WHERE b.user_id = a.user_id AND b.d = a.d - 1)) AS returning_users,
+  (SELECT count(*) FROM days a WHERE a.d = event_dt - 1
+   AND NOT EXISTS (SELECT 1 FROM days b WHERE b.user_id = a.user_id AND b.d = event_dt)) AS lost_users
+FROM calendar"""
+
+LEARNING_CURVE_SQL = """
+WITH practices AS (
+  SELECT user_id, learning_language, lexeme_id, timestamp, avg(p_recall) FILTER (NOT isnan(p_recall)) AS recall
+  FROM practice_traces WHERE user_id IS NOT NULL AND lexeme_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, learning_language, lexeme_id ORDER BY timestamp) AS practice_no FROM practices
+)
+SELECT learning_language, practice_no, count(*) AS practices, avg(recall) AS mean_recall FROM numbered GROUP BY ALL"""
+
+MISSING_PRACTICE_AUDIT_SQL = """
+WITH lessons AS (
+  SELECT user_id, learning_language, lexeme_id, timestamp, max(history_seen) AS seen, max(session_seen) AS now
+  FROM practice_traces WHERE user_id IS NOT NULL AND lexeme_id IS NOT NULL AND timestamp IS NOT NULL
+    AND history_seen IS NOT NULL AND session_seen IS NOT NULL GROUP BY ALL
+),
+steps AS (
+  SELECT learning_language, seen - lag(seen + now) OVER (PARTITION BY user_id, learning_language, lexeme_id ORDER BY timestamp) AS excess
+  FROM lessons
+)
+SELECT learning_language, count(excess) AS steps, count(*) FILTER (excess = 0) AS complete_steps,
+  count(*) FILTER (excess > 0) AS gap_steps, CAST(coalesce(sum(excess) FILTER (excess > 0), 0) AS BIGINT) AS missing_exposures,
+  count(*) FILTER (excess < 0) AS reset_steps
+FROM steps GROUP BY ALL"""
+
+HOURLY_ACTIVITY_BY_INTERFACE_SQL = """
+SELECT make_timestamp(CAST(floor(timestamp / 3600) AS BIGINT) * 3600000000) AS window_start,
+  make_timestamp((CAST(floor(timestamp / 3600) AS BIGINT) + 1) * 3600000000) AS window_end, ui_language,
+  CAST(floor(timestamp / 3600) % 24 AS INTEGER) AS hour_of_day, count(*) AS practices, count(DISTINCT user_id) AS users
+FROM practice_traces WHERE timestamp IS NOT NULL GROUP BY ALL"""
+
+ACCURACY_BY_PART_OF_SPEECH_SQL = """
+WITH parts AS (
+  SELECT *, CASE WHEN regexp_matches(lexeme_string, '^[^/]*/[^<]*<[^>]*>')
+                 THEN regexp_extract(lexeme_string, '^[^/]*/[^<]*<([^>]*)>', 1) END AS part_of_speech
+  FROM practice_traces
+)
+SELECT learning_language, part_of_speech, count(*) AS practices, count(DISTINCT lexeme_id) AS words,
+  CAST(sum(session_seen) AS BIGINT) AS session_seen, CAST(sum(session_correct) AS BIGINT) AS session_correct,
+  CASE WHEN sum(session_seen) > 0 THEN CAST(sum(session_correct) AS DOUBLE) / sum(session_seen) END AS accuracy
+FROM parts GROUP BY ALL"""
+
+REDELIVERY_DIFF_SQL = """
+WITH deliveries AS (
+  SELECT file_name, upload_ts, lag(upload_ts) OVER (PARTITION BY file_name ORDER BY upload_ts) AS previous_upload_ts
+  FROM (SELECT DISTINCT file_name, upload_ts FROM trace_uploads)
+),
+held AS (SELECT file_name, upload_ts, record, count(*) AS n FROM trace_uploads GROUP BY ALL),
+pairs AS (
+  SELECT d.*, h.record, h.n FROM deliveries d JOIN held h ON h.file_name = d.file_name AND h.upload_ts = d.upload_ts
+  WHERE previous_upload_ts IS NOT NULL
+  UNION ALL
+  SELECT d.*, h.record, -h.n FROM deliveries d JOIN held h ON h.file_name = d.file_name AND h.upload_ts = d.previous_upload_ts
+)
+SELECT file_name, upload_ts, previous_upload_ts, record, CASE WHEN sum(n) > 0 THEN 'added' ELSE 'removed' END AS change,
+  CAST(abs(sum(n)) AS BIGINT) AS copies
+FROM pairs GROUP BY file_name, upload_ts, previous_upload_ts, record HAVING sum(n) <> 0"""

@@ -88,13 +88,17 @@ def build_marts_from(spark: SparkSession, base: DataFrame, lookup: DataFrame, wa
     """
     enforce_quality_gate(quality_gate(base))
     write_table(stage_traces(base), warehouse, STAGING_TABLE)
-    staged = read_table(spark, warehouse, STAGING_TABLE)
-    named = name_languages(staged, lookup)
+    write_marts(spark, lookup, warehouse)
+    return table_counts(spark, warehouse, [STAGING_TABLE] + MART_TABLES)
+
+
+def write_marts(spark: SparkSession, lookup: DataFrame, warehouse: str) -> None:
+    """Build the three marts from the stored staging table."""
+    named = name_languages(read_table(spark, warehouse, STAGING_TABLE), lookup)
     write_table(M.daily_language_activity(named), warehouse, "daily_language_activity")
     write_table(M.build_pairs(named), warehouse, "user_learning_language")
     pairs = read_table(spark, warehouse, "user_learning_language")
     write_table(M.user_summary(pairs), warehouse, "user_summary")
-    return table_counts(spark, warehouse, [STAGING_TABLE] + MART_TABLES)
 
 
 def table_counts(spark: SparkSession, warehouse: str, names: list[str], label: str = "table_name") -> DataFrame:

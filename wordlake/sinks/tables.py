@@ -5,8 +5,8 @@ A table is a folder ``<root>/<name>/`` holding one sub-folder per write,
 commit drops ``_SUCCESS`` in it only when every task finished, and readers take
 the newest snapshot holding ``_SUCCESS``.  So a full refresh replaces every row
 and every partition of the previous load, while a failed or killed write leaves
-the previous complete table readable.  Nothing is deleted: older snapshots stay
-on storage for rollback until an operator expires them.
+the previous complete table readable.  Older snapshots stay on storage for
+rollback until ``drop_old_snapshots`` is called.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from wordlake.sources import fs
 from wordlake.sources.tables import latest_snapshot, schema_path
 
 
+_written: set[str] = set()  # snapshots of this process, the only ones it may delete
+
+
 def new_snapshot_name() -> str:
     return f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
 
@@ -50,10 +53,29 @@ def write_table(
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    _written.add(path)
     writer.parquet(path)
     return path
 
 
+def drop_old_snapshots(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Delete every snapshot of a table but the latest complete one.
+
+    Only snapshots written by this process are deleted.  Returns the paths of older
+    ones, which are left to the storage's owner.
+    """
+    current, left = latest_snapshot(spark, f"{root}/{name}"), []
+    for snapshot in fs.list_names(spark, f"{root}/{name}"):
+        path = f"{root}/{name}/{snapshot}"
+        if not snapshot.startswith("v=") or path == current:
+            continue
+        if path in _written:
+            fs.delete(spark, path)
+        else:
+            left.append(path)
+    return sorted(left)
+
+
 def ensure_table(spark: SparkSession, root: str, name: str, schema, partition_by: list[str] | None = None) -> None:
     """Create the namespace and an empty typed table if the table has no snapshot yet."""
     fs.mkdirs(spark, root)

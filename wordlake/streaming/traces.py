@@ -26,6 +26,7 @@ from wordlake.plans.incremental import daily_activity_table, daily_source_rows
 from wordlake.sinks.sources import TAGS, DerivedTable
 
 USER_BUCKETS = 64
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_trace_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -126,7 +127,11 @@ def _sessions_gap(rows: DataFrame, gap: int) -> DataFrame:
 
 
 def dedup_stream(spark: SparkSession, source_dir: str, state_root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Each distinct trace row once, however late its copies arrive (streaming dedup state)."""
+    """Each distinct trace row once, however late its copies arrive.
+
+    The rows seen so far are kept in RocksDB on the executors' disks, as they outgrow memory.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = read_trace_stream(spark, source_dir, files_per_batch).dropDuplicates(RAW_TRACE_NAMES)
     out = f"{state_root}/dedup/rows"
     query = (

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time u var".split())
-UNSEEN = set("head script style noscript template svg math iframe object canvas button select textarea".split())
+UNSEEN = set("head title script style noscript template svg math iframe object canvas button select textarea".split())
 AROUND = set("nav header footer aside form menu dialog".split())
 # Words in a class, id or role that name what surrounds an article.
 NAMES = set("ad ads advert advertisement sponsor sponsored promo banner nav navigation menu breadcrumb breadcrumbs header footer "
@@ -28,6 +28,8 @@ NAMES = set("ad ads advert advertisement sponsor sponsored promo banner nav navi
             "search comment comments respond disqus".split())
 INSIDE, AROUND_COST, HIDDEN = 4.0, 7.0, -12.0
 NEAR, SAME_CONTAINER = 0.1, 0.6
+# The only elements that a head may hold; any other one ends it, as its end tag may be left out.
+IN_HEAD = set("title meta link base script style noscript template".split())
 
 
 @dataclass
@@ -62,6 +64,10 @@ class _Blocks(HTMLParser):
             return
         if tag == "body":
             self.unseen, self.open = 0, self.open[:1]
+        elif tag not in IN_HEAD and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+        elif tag not in INLINE and any(t == "button" for t, *_ in self.open):
+            self.handle_endtag("button")  # a button holds no blocks, so its end tag is missing
         _, place, region, container = self.open[-1]
         known = dict(attrs)
         names = set(re.findall("[a-z]+", " ".join(known.get(k) or "" for k in ("class", "id", "role")).lower()))
@@ -111,23 +117,34 @@ def source_side(worth: list[float], links: list[tuple[int, int, float]]) -> list
     for a, b, w in links:
         room[a][b], room[b][a] = room[a].get(b, 0.0) + w, room[b].get(a, 0.0) + w
     while True:
-        came, queue = {n: n}, deque([n])
-        while queue and n + 1 not in came:
+        level, queue = {n: 0}, deque([n])
+        while queue:
             a = queue.popleft()
             for b, left in room[a].items():
-                if left > 1e-9 and b not in came:
-                    came[b] = a
+                if left > 1e-9 and b not in level:
+                    level[b] = level[a] + 1
                     queue.append(b)
-        if n + 1 not in came:
-            return [k in came for k in range(n)]
-        path, b = [], n + 1
-        while b != n:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if n + 1 not in level:
+            return [k in level for k in range(n)]
+        # Fill all shortest ways to the sink before levels are worked out again; each link is tried once.
+        untried = {a: iter(list(room[a])) for a in level}
+        path = [n]
+        while path:
+            a = path[-1]
+            if a == n + 1:
+                steps = list(zip(path, path[1:]))
+                flow = min(room[a][b] for a, b in steps)
+                for a, b in steps:
+                    room[a][b] -= flow
+                    room[b][a] += flow
+                # Go on from the first link that is now full.
+                path = path[: next(k for k, (a, b) in enumerate(steps) if room[a][b] <= 1e-9) + 1]
+                continue
+            step = next((b for b in untried[a] if room[a][b] > 1e-9 and level.get(b) == level[a] + 1), None)
+            if step is None:
+                path.pop()
+            else:
+                path.append(step)
 
 
 def region_costs(regions: list[int], blocks: list[tuple[Block, int]]) -> list[float]:
@@ -162,10 +179,10 @@ def main_text(html: str | None) -> str:
     blocks = [(b, text) for b in parser.blocks if (text := b.text())]
     counts = [len(text.split()) for _, text in blocks]
     costs = region_costs(parser.regions, [(b, n) for (b, _), n in zip(blocks, counts, strict=True)])
-    worth, links, last = [], [], {}
+    worth, links, last, total = [], [], {}, sum(counts)
     for k, ((block, _), words) in enumerate(zip(blocks, counts, strict=True)):
         linked = 4.0 * min(block.linked / words, 1.0) * (block.place <= 0 or block.region > 0)
-        worth.append(block.place - costs[block.region] + min(words / 10, 3.0) - 0.5 - linked)
+        worth.append(block.place - costs[block.region] + min(words / 10, 3.0) - 0.5 * min((total - words) / 20, 1.0) - linked)
         if k:
             links.append((k - 1, k, NEAR))
         if block.container in last:

@@ -24,6 +24,7 @@ PATTERNS = {
 }
 _LETTER = r"[\p{L}\p{M}]"
 EVIDENCE = 4  # bits; see disclosing_terms
+MOST_BROADCAST = 500_000  # terms that are sent to all tasks; more are joined by a shuffle
 
 
 def _valid(span: Column) -> Column:
@@ -80,9 +81,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     values = F.array_distinct(F.transform("base", lambda s: F.xxhash64(s["value"])))
     holders = stored(found.filter(F.size("base") > 0).select("row_key", "text", values.alias("values")))
     terms = stored(disclosing_terms(texts, holders))
+    # Few words disclose anything, so words are compared with them before they leave their task if the terms are few enough.
+    sent = F.broadcast if terms.count() <= MOST_BROADCAST else lambda rows: rows
 
     written = lambda rows: rows.select("row_key", F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
-    told = written(holders).join(terms, "term", "left_semi").union(written(texts).join(terms.filter("elsewhere"), "term", "left_semi"))
+    told = written(holders).join(sent(terms), "term", "left_semi").union(written(texts).join(sent(terms.filter("elsewhere")), "term", "left_semi"))
     told = told.groupBy("row_key").agg(F.collect_set("word").alias("told"))
     pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join("told", "|"), F.lit(f")(?!{_LETTER})"))
     apart = lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))

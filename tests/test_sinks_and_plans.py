@@ -1,10 +1,12 @@
 """Stored tables, landing, CSV round trips, quality gate and plan shapes."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import norm
-from wordlake.operators.quality import QualityGateError
+from wordlake.operators.quality import QualityGateError, duplicate_trace_groups
 from wordlake.plans import loads, marts
 from wordlake.schemas import RAW_TRACE_NAMES
 from wordlake.sinks.landing import IncompleteLandingError, land_raw_once
@@ -131,3 +133,20 @@ def test_one_hot_language_pair_is_written_by_several_tasks(spark, tiny, tmp_path
     loads.write_base_rows(spark, raw, str(tmp_path))
     files = [f for f in tmp_path.rglob("*.parquet") if "event_dt=2024-03-04" in str(f)]
     assert len(files) > 1
+
+
+def test_large_inputs_land_as_many_csv_files(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr("wordlake.sources.csv.FILE_ROWS", 500)
+    raw, path = read_input(spark, tiny, "practice_traces").limit(1800).coalesce(1), str(tmp_path / "csv")
+    write_trace_csv(raw, path)
+    assert len([n for n in os.listdir(path) if n.startswith("part-")]) == 4
+    assert read_trace_csv(spark, path).count() == 1800
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, tiny, monkeypatch):
+    monkeypatch.setattr("wordlake.operators.quality.ROWS_PER_TASK", 100)
+    raw = read_input(spark, tiny, "practice_traces").limit(1000).cache()
+    found = duplicate_trace_groups(raw.union(raw))
+    assert found.rdd.getNumPartitions() == 21
+    assert found.agg({"copies": "sum"}).first()[0] == 2000
+    raw.unpersist()

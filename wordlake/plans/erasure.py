@@ -44,7 +44,8 @@ def erase_from_tables(spark: SparkSession, user_ids: list[str], lookup: DataFram
     erased = F.broadcast(spark.createDataFrame([(u,) for u in user_ids], "user_id string").distinct())
     base = before[BASE_TABLE]
     kept = base.join(erased, "user_id", "left_anti").select(*base.columns)
-    write_table(kept.hint("rebalance", "event_dt"), warehouse, BASE_TABLE, partition_by=["event_dt"], sort_within=["event_dt", "learning_language", "ui_language"])
+    # Stored files hold few dates each, so they are rewritten where they are read, without a shuffle.
+    write_table(kept, warehouse, BASE_TABLE, partition_by=["event_dt"], sort_within=["event_dt", "learning_language", "ui_language"])
     write_table(stage_traces(read_table(spark, warehouse, BASE_TABLE)), warehouse, STAGING_TABLE)
     write_marts(spark, lookup, warehouse)
     rows = []

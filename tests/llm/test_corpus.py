@@ -91,6 +91,12 @@ def test_short_and_unspaced_lines_are_matched(spark):
     assert [left[k]["text"] for k in range(4)] == ["All rights reserved.\nfirst", f"second\n{chinese}", "third", "rights reserved.\n***"]
 
 
+def test_few_texts_are_moved_to_find_repeated_lines(spark):
+    data = [words(k, 40) for k in range(20)] + [words(3, 40) + " more"]
+    plan = without_duplicate_lines(docs(spark, *data))._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti, BuildRight" in plan  # texts without repeated lines stay where they are
+
+
 def test_shards_fit_the_limit(spark):
     table = docs(spark, *[words(k, 20) for k in range(200)], words(0, 1000))
     rows = shards(table, limit=1000).collect()

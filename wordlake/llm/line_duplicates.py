@@ -63,6 +63,11 @@ def _words(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.append(words[0], starts), np.append(words[1], pairs)
 
 
+def _with_keys(texts: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The texts whose row_key is among the wanted ones, found by sending the keys to all tasks instead of moving texts."""
+    return texts.join(F.broadcast(wanted.select("row_key")), "row_key", how)
+
+
 def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
@@ -167,7 +172,7 @@ def _matched(pairs: DataFrame, texts: DataFrame, ranks: np.ndarray, percent: int
     """Places x of the pairs (x, y) whose whole word sets are similar enough."""
     pairs = _saved(pairs.distinct())
     asked = pairs.select("x.*").union(pairs.select("y.*")).groupBy("row_key").agg(F.collect_set("line_no").alias("asked"))
-    sets = texts.join(_saved(asked), "row_key").select("row_key", "asked", "text")
+    sets = _with_keys(texts, asked := _saved(asked)).join(asked, "row_key").select("row_key", "asked", "text")
     sets = _saved(sets.mapInArrow(_set_writer(ranks), "row_key long, line_no int, codes array<long>"))
     side = lambda name: sets.select(F.struct("row_key", "line_no").alias(f"at_{name}"), F.col("codes").alias(f"codes_{name}"))
     at = lambda name: F.struct(f"{name}.row_key", f"{name}.line_no").alias(f"at_{name}")
@@ -217,10 +222,10 @@ def without_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     All columns stay as they are but text.  Documents that had no words before stay, and so do null texts.
     """
-    removed = _saved(duplicate_lines(docs, percent).groupBy(F.col("row_key").alias("__row_key"))
-                     .agg(F.collect_set("line_no").alias("__removed")))
-    joined = docs.withColumn("__key", row_key("doc_id", "text")).join(removed, F.col("__key") == F.col("__row_key"), "left")
-    left = F.transform(F.array(F.split("text", "\n")), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__removed"), lambda i: F.get(lines, i)), "\n"))[0]
-    cut = joined.withColumn("text", F.when(F.col("__removed").isNull(), F.col("text")).otherwise(left))
-    return cut.filter(F.col("__removed").isNull() | F.col("text").rlike("[^ \\t-\\r]")).select(*docs.columns)
+    removed = _saved(duplicate_lines(docs, percent).groupBy("row_key").agg(F.collect_set("line_no").alias("removed")))
+    keyed = docs.select(row_key("doc_id", "text").alias("row_key"), F.struct(*docs.columns).alias("doc"))
+    whole = _with_keys(keyed, removed, "left_anti").select("doc.*")
+    left = F.transform(F.array(F.split("doc.text", "\n")), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed"), lambda i: F.get(lines, i)), "\n"))[0]
+    cut = _with_keys(keyed, removed).join(removed, "row_key").select("doc.*", left.alias("__left")).withColumn("text", F.col("__left"))
+    return whole.unionByName(cut.filter(F.col("text").rlike("[^ \\t-\\r]")).select(*docs.columns))

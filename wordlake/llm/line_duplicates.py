@@ -206,7 +206,7 @@ def duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     node = F.xxhash64("row_key", "line_no").alias("node")  # a short name, so that the settled ones can be sent to all tasks
     asking = side.withColumn("node", F.xxhash64("place.row_key", "place.line_no"))
-    asking = asking.join(_saved(settled.select(node)), "node", "left_anti").alias("x")
+    asking = asking.join(F.broadcast(settled.select(node)), "node", "left_anti").alias("x")
     rest = asking.join(side.alias("y"), F.expr(f"x.word = y.word and {_possible(percent)}"))
     later = settled.union(_matched(rest.select(F.col("x.place").alias("x"), F.col("y.place").alias("y")), texts, ranks, percent))
     later = _saved(later)

@@ -41,6 +41,13 @@ def test_versions_expire_but_those_in_use(spark, table):
     assert table.versions() == [5]
 
 
+def test_what_is_stored_per_version_does_not_grow_with_earlier_loads(spark, table, tmp_path):
+    table.append(rows(spark, 0, 400), "load", list(range(40)))
+    sizes = [f.stat().st_size for f in (tmp_path / "versions").iterdir() if not f.name.startswith(".")]
+    assert len(sizes) == 40 and max(sizes) - min(sizes) <= 1
+    assert ids(table.read(7)) == list(range(70)) and ids(table.read()) == list(range(400))
+
+
 def test_merging_changes_no_row_and_frees_files(spark, table, tmp_path):
     table.append(rows(spark, 0, 40), "load")
     version, before = table.versions()[-1], Counter(tuple(r) for r in table.read().collect())

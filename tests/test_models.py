@@ -15,6 +15,31 @@ def test_recall_model_beats_the_mean_and_does_not_learn_its_own_labels(spark, ti
     assert rows["train"]["mae"] > 0.5 * rows["test"]["mae"]
 
 
+def test_rows_of_a_busy_key_are_dealt_over_tasks(spark):
+    # Made-up traces of one language and one busy learner; every fourth row has no learner.
+    names = {"user_id": F.when(F.col("id") % 4 > 0, "u"), "learning_language": F.lit("es"), "lexeme_id": (F.col("id") % 50).cast("string")}
+    numbers = {n: F.col("id") % 9 for n in ["timestamp", "delta", "history_seen", "history_correct", "session_seen", "session_correct"]}
+    rows = spark.range(8000).select(
+        "id", F.lit("en").alias("ui_language"), F.lit("w").alias("lexeme_string"), (F.col("id") % 2).cast("double").alias("p_recall"),
+        *[c.alias(n) for n, c in {**names, **numbers}.items()])
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for key, prior in [("user_id", 0.25), ("learning_language", 0.25)]:
+            out = MM.recall_features(rows, [(key, MM._encode(rows, key, prior, 8000))], prior)
+            dealt = out.groupBy(F.spark_partition_id()).count().collect()
+            assert sum(r["count"] for r in dealt) == 8000 and max(r["count"] for r in dealt) < 2000
+            without = out.where(F.col(key).isNull())
+            assert without.where(F.col(f"{key}_te") != prior).count() == 0
+        known = out.select("learning_language_te").distinct().collect()
+        assert [r[0] for r in known] == pytest.approx([(4000 + 20 * 0.25) / 8020])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_half_life_weights_are_recovered(spark):
     # Recall follows a half-life of 2^(0.5 + 0.6 * sqrt(1 + right) - 0.4 * sqrt(1 + wrong)) days.
     rows = spark.range(4000).select(

@@ -150,3 +150,10 @@ def test_copies_are_counted_in_tasks_of_bounded_size(spark, tiny, monkeypatch):
     assert found.rdd.getNumPartitions() == 21
     assert found.agg({"copies": "sum"}).first()[0] == 2000
     raw.unpersist()
+
+
+def test_a_larger_base_table_is_written_by_more_tasks(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "TASK_ROWS", 100)
+    base = loads.load_base_traces(spark, tiny, str(tmp_path))
+    tasks = base.select(F.regexp_extract(F.col("_metadata.file_path"), r"part-(\d+)", 1)).distinct().count()
+    assert base.count() > 2000 and tasks > 16

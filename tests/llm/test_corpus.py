@@ -7,6 +7,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
+from wordlake.llm import near_duplicates as near_duplicates_module
 from wordlake.llm import tokens
 from wordlake.llm.contamination import contamination, without_benchmark_passages
 from wordlake.llm.line_duplicates import duplicate_lines, without_duplicate_lines
@@ -71,6 +72,20 @@ def test_one_row_stays_of_near_duplicates_with_missing_or_repeated_ids(spark):
     assert without_near_duplicates(same).count() == 1
 
 
+def test_unlike_variants_of_a_text_are_not_compared_on_whole_sets(spark, monkeypatch):
+    rng, base, confirmed = random.Random(5), words(30, 100).split(), []
+    texts = []
+    for k in range(60):  # any two share about 70 of 100 words
+        changed = set(rng.sample(range(100), 9))
+        texts.append(" ".join(f"{w}{k}" if n in changed else w for n, w in enumerate(base)))
+    texts.append(texts[7] + " more")
+    linked = near_duplicates_module.linked
+    monkeypatch.setattr(near_duplicates_module, "linked", lambda pairs, *a: confirmed.append(pairs.count()) or linked(pairs, *a))
+    found = by_id(near_duplicates(docs(spark, *texts), shingle=1))
+    assert [found[k]["component_id"] for k in range(61)] == [*range(60), 7]
+    assert sum(confirmed) < 61
+
+
 def test_lines_match_brute_force(spark):
     rng = random.Random(3)
     lines = [" ".join(rng.choices("abcdefghijkl", k=rng.randint(1, 12))) for _ in range(300)]

@@ -8,6 +8,10 @@ Documents with equal shingle sets are one node, so copies never meet in pairs.
 compared with the bucket's leader only; nodes that are by then in one component need no further comparison, and the
 pairs that still cross components are all compared.  So no link that could join two components is left out, while
 a large group of copies costs about one comparison a member.
+
+Most pairs that share a bucket are not similar enough.  They are told by parity bits: each bit says whether an odd number
+of a set's shingles fall on it, so a shingle that only one set has changes one bit at most, and sets that differ in too
+many bits can't be linked.  Only the other pairs are stored and confirmed on whole sets.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from wordlake.llm.texts import SPACE_BYTES, bytes_except, mix, pieces, row_key, shingle_sets, stored, word_hashes
 
 BANDS, BAND_ROWS = 32, 5  # misses 3 in a million links of similarity 0.8, fewer above it
+PARITY_BITS = 2048
 _SKETCH = "doc_id long, n_shingles long, set_key binary, row_key long, bands array<long>"
 _IN_WORD = bytes_except(SPACE_BYTES)
 
@@ -74,16 +79,36 @@ def _sketcher(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    counts = np.bincount((mix(shingles) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def _set_writer(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, sets in _sets(batch, length):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_set_key(s) for s in sets], pa.binary()),
-                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "shingles"])
+                     pa.array([len(s) for s in sets], pa.int64()), pa.array([_parity(s) for s in sets], pa.list_(pa.int64())),
+                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "n", "bits", "shingles"])
     return run
 
 
+def _possible(similarity: float) -> str:
+    """Whether the sets x and y can reach the similarity, by their sizes and parity bits."""
+    percent = round(100 * similarity)
+    differing = "aggregate(zip_with(x.bits, y.bits, (i, j) -> bit_count(i ^ j)), 0, (sum, k) -> sum + k)"
+    return (f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) and "
+            f"{100 + percent} * {differing} <= {100 - percent} * (x.n + y.n)")
+
+
+def _possible_stars(stars: DataFrame, outlines: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) that can be linked."""
+    side = lambda name, set_name: outlines.select(F.col("node").alias(name), F.struct("n", "bits").alias(set_name))
+    return stars.join(side("a", "x"), "a").join(side("b", "y"), "b").filter(_possible(similarity)).select("a", "b")
+
+
 def linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs (a, b) whose whole shingle sets reach the similarity, counted in whole percents."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
@@ -116,8 +141,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def _crossing(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a bucket and are in different components.
+def _crossing(members: DataFrame, components: DataFrame, outlines: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of nodes that share a bucket, are in different components and can be linked.
 
     In each bucket the component with the most members only answers: pairs inside it are settled.
     """
@@ -126,11 +151,11 @@ def _crossing(members: DataFrame, components: DataFrame) -> DataFrame:
              .withColumn("component", F.coalesce("component", "node")))
     main = (named.groupBy("band", "component").count().groupBy("band")
             .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n")).filter("n > 1"))
-    named = named.join(main.select("band", F.col("main.component").alias("main")), "band")
-    asks = named.filter("component != main").select("band", F.col("node").alias("a"), F.col("component").alias("ca"))
-    answers = named.select("band", F.col("node").alias("b"), F.col("component").alias("cb"), "main")
-    return (asks.join(answers, "band").filter("ca != cb and (cb = main or a < b)")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    named = named.join(main.select("band", F.col("main.component").alias("main")), "band").join(outlines, "node")
+    asks, answers = named.filter("component != main").alias("x"), named.alias("y")
+    meet = "x.band = y.band and x.component != y.component and (y.component = y.main or x.node < y.node)"
+    return (asks.join(answers, F.expr(f"{meet} and {_possible(similarity)}"))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
 def _judged(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
@@ -148,11 +173,12 @@ def _judged(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     members = stored(banded.join(shared.drop("n"), "band"))
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("row_key")
     sets = stored(rows.join(wanted, "row_key", "left_semi").select("text")
-                  .mapInArrow(_set_writer(shingle), "node binary, shingles array<long>").dropDuplicates(["node"]))
+                  .mapInArrow(_set_writer(shingle), "node binary, n long, bits array<long>, shingles array<long>").dropDuplicates(["node"]))
+    outlines = sets.drop("shingles")
 
     stars = members.filter("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(linked(stars, sets, similarity))
-    rest = linked(_crossing(members, connected_components(links)), sets, similarity)
+    links = stored(linked(_possible_stars(stars, outlines, similarity), sets, similarity))
+    rest = linked(_crossing(members, connected_components(links), outlines, similarity), sets, similarity)
     components = connected_components(links.union(rest))
 
     of_node = nodes.select("node", "rank").join(components, "node", "left").withColumn(

@@ -112,6 +112,16 @@ def test_few_texts_are_moved_to_find_repeated_lines(spark):
     assert "LeftAnti, BuildRight" in plan  # texts without repeated lines stay where they are
 
 
+def test_remembered_words_share_their_ids():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        bpe = tokens.ByteBpe(file.read())
+    text = " ".join(f"{w} {w}s" for w in ("Zebedee", "Montgomery", "Xylophone"))
+    assert [i for part in bpe.encode(text) for i in part] == bpe.tokenizer.encode(text, add_special_tokens=False).ids
+    objects = {}
+    for i in (i for ids in bpe.memo.values() for i in ids):
+        assert objects.setdefault(i, i) is i  # one object for each id keeps a large memory of words small
+
+
 def test_shards_fit_the_limit(spark):
     table = docs(spark, *[words(k, 20) for k in range(200)], words(0, 1000))
     rows = shards(table, limit=1000).collect()

@@ -27,7 +27,8 @@ _SETTLED = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _LETTERS = re.compile(f"[ ]?[{_LATIN}]+")  # a word that no pre-tokenizer parts
 _WORD_START = re.compile(  # before a space and a word, before and after a line break, before punctuation
-    rf"(?:(?<=[^\W_])|(?<=[.,;:!?]))(?=[ ][^\W_])|(?<=[0-9{_LATIN}])(?=[.,;:!?\n])|(?<=[0-9{_LATIN}]\n)(?=[^\W_])")
+    # The next character is looked at first, as it rules out most places.
+    rf"(?=[ .,;:!?\n])(?:(?=[ ][^\W_])(?:(?<=[^\W_])|(?<=[.,;:!?]))|(?![ ])(?<=[0-9{_LATIN}]))|(?<=\n)(?<=[0-9{_LATIN}]\n)(?=[^\W_])")
 
 
 class ByteBpe:
@@ -47,14 +48,16 @@ class ByteBpe:
             byte_of |= dict(zip(self.letters(chr(b)), chr(b).encode(), strict=True))
         for char in map(chr, (*range(0x800, 0xD800, 0x400), 0xE000, 0xF000, 0x10000, 0x40000, 0x80000, 0xC0000, 0x100000)):
             byte_of |= dict(zip(self.letters(char), char.encode(), strict=True))
-        self.bytes = {}
-        for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items():
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ids = list(range(max(vocabulary.values()) + 1))  # one object for each id, however many words have it
+        self.decimals, self.bytes = [str(i) for i in self.ids], {}
+        for token, i in vocabulary.items():
             known = token not in special and all(c in byte_of for c in token)
             self.bytes[i] = bytes(byte_of[c] for c in token) if known else token.encode()
         self.lookahead = max(len(t) for t in self.tokenizer.get_vocab(with_added_tokens=False))
         self.letter_of = {b: c for c, b in byte_of.items()}
         self.by_word = not any(_LETTERS.fullmatch(t) or _WORD_START.search(t) for t in special)
-        self.memo: dict[str, list[int]] = {}
+        self.memo: dict[str, tuple[int, ...]] = {}
 
     def windows(self, text: str) -> Iterator[str]:
         """Consecutive parts of the text that can be encoded by themselves."""
@@ -84,14 +87,14 @@ class ByteBpe:
         """The ids of words that are settled each by itself.  Frequent words are encoded once."""
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        new, mixed, tokenize = set(words).difference(self.memo), [], self.tokenizer.model.tokenize
+        new, mixed, tokenize, known = set(words).difference(self.memo), [], self.tokenizer.model.tokenize, self.ids
         for word in new:
             if _LETTERS.fullmatch(word):
-                self.memo[word] = [t.id for t in tokenize(word.encode().decode("latin-1").translate(self.letter_of))]
+                self.memo[word] = tuple([known[t.id] for t in tokenize(word.encode().decode("latin-1").translate(self.letter_of))])
             else:
                 mixed.append(word)
         for word, encoding in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False), strict=True):
-            self.memo[word] = encoding.ids
+            self.memo[word] = tuple([known[i] for i in encoding.ids])
         ids = list(chain.from_iterable(map(self.memo.__getitem__, words)))
         for word in new:
             if len(word) > MEMO_CHARS:
@@ -116,9 +119,9 @@ class ByteBpe:
 
     def decode(self, ids: Iterable[list[int]]) -> Iterator[str]:
         """The text of the ids, a part for each list.  Bytes that end inside a character wait for the next list."""
-        decoder = codecs.getincrementaldecoder("utf-8")("replace")
+        decoder, known = codecs.getincrementaldecoder("utf-8")("replace"), self.bytes
         for part in ids:
-            yield decoder.decode(b"".join(map(self.bytes.__getitem__, part)))
+            yield decoder.decode(b"".join([known[i] for i in part]))
         yield decoder.decode(b"", True)
 
 
@@ -145,13 +148,13 @@ def read_definition(vocabulary: str) -> str:
 
 
 def _digest(bpe: ByteBpe, text: str) -> tuple[int, str, str]:
-    count, ids_hash, text_hash = 0, hashlib.sha256(), hashlib.sha256()
+    count, ids_hash, text_hash, decimals = 0, hashlib.sha256(), hashlib.sha256(), bpe.decimals
 
     def noted() -> Iterator[list[int]]:
         nonlocal count
         for part in bpe.encode(text):
             if part:
-                ids_hash.update(("," * (count > 0) + ",".join([str(i) for i in part])).encode())
+                ids_hash.update(("," * (count > 0) + ",".join([decimals[i] for i in part])).encode())
                 count += len(part)
                 yield part
 

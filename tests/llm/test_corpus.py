@@ -86,6 +86,15 @@ def test_unlike_variants_of_a_text_are_not_compared_on_whole_sets(spark, monkeyp
     assert sum(confirmed) < 61
 
 
+def test_components_are_found_without_needless_steps(spark, monkeypatch):
+    steps, stored = [], near_duplicates_module.stored
+    monkeypatch.setattr(near_duplicates_module, "stored", lambda df: steps.append(df) or stored(df))
+    components = lambda edges: {tuple(r) for r in near_duplicates_module.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert components([(1, 5), (6, 1), (7, 2)]) == {(1, 1), (5, 1), (6, 1), (2, 2), (7, 2)}
+    assert len(steps) == 1  # these edges lead to the smallest nodes already
+    assert components([(k, k + 1) for k in range(12)] + [(20, 30), (40, 30)]) == {(k, 0) for k in range(13)} | {(20, 20), (30, 20), (40, 20)}
+
+
 def test_lines_match_brute_force(spark):
     rng = random.Random(3)
     lines = [" ".join(rng.choices("abcdefghijkl", k=rng.randint(1, 12))) for _ in range(300)]

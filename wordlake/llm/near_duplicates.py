@@ -118,14 +118,20 @@ def linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .filter(100 * common >= round(100 * similarity) * union).select("a", "b"))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node a of the edges (a, b) has one edge only, to a node that is no a itself."""
+    ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1 and up > 0").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected edges (a, b); the component is its smallest node.
 
-    Alternates two steps until nothing changes: each node hands its larger neighbours, then its smaller ones, the
-    smallest node it knows.  Only a count and a checksum reach the driver.
+    Alternates two steps until every node hangs on one smallest node: each node hands its larger neighbours, then its
+    smaller ones, the smallest node it knows.
     """
-    edges, before = stored(edges.filter("a != b").distinct()), None
-    while True:
+    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
+    while not _settled(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -134,17 +140,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = down.groupBy("a").agg(F.min("b").alias("m"))
         small = down.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
         edges = stored(small.filter("a != b").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct())
-        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
 def _crossing(members: DataFrame, components: DataFrame, outlines: DataFrame, similarity: float) -> DataFrame:
     """Pairs of nodes that share a bucket, are in different components and can be linked.
 
-    In each bucket the component with the most members only answers: pairs inside it are settled.
+    In each bucket the component with the most members only answers: pairs inside it are settled.  Nodes that share several
+    buckets meet in the first of them only.
     """
     named = (members.select("band", F.col("node"))
              .join(components, "node", "left")
@@ -154,8 +157,9 @@ def _crossing(members: DataFrame, components: DataFrame, outlines: DataFrame, si
     named = named.join(main.select("band", F.col("main.component").alias("main")), "band").join(outlines, "node")
     asks, answers = named.filter("component != main").alias("x"), named.alias("y")
     meet = "x.band = y.band and x.component != y.component and (y.component = y.main or x.node < y.node)"
-    return (asks.join(answers, F.expr(f"{meet} and {_possible(similarity)}"))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+    once = "array_intersect(x.bands, y.bands)[0] = x.band"
+    return (asks.join(answers, F.expr(f"{meet} and {_possible(similarity)} and {once}"))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
 
 
 def _judged(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
@@ -177,9 +181,9 @@ def _judged(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     outlines = sets.drop("shingles")
 
     stars = members.filter("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(linked(_possible_stars(stars, outlines, similarity), sets, similarity))
-    rest = linked(_crossing(members, connected_components(links), outlines, similarity), sets, similarity)
-    components = connected_components(links.union(rest))
+    near = connected_components(linked(_possible_stars(stars, outlines, similarity), sets, similarity))
+    rest = linked(_crossing(members, near, outlines.join(nodes.select("node", "bands"), "node"), similarity), sets, similarity)
+    components = connected_components(near.toDF("a", "b").union(rest))
 
     of_node = nodes.select("node", "rank").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
